@@ -61,6 +61,8 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("nanValue", "NaN")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     renamed = raw.withColumnsRenamed(CSV_HEADER_TO_CANONICAL)
@@ -77,5 +79,7 @@ def write_readings_csv(df: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )

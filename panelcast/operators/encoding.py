@@ -13,8 +13,6 @@ and all-zero one-hot indicators.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,8 +97,5 @@ def indicator_columns(
         raise ValueError(f"{k} categories exceed the wide one-hot cap of {MAX_INDICATOR_COLUMNS}")
     values = [r[column] for r in dictionary.orderBy("code").select(column).collect()]
     names = indicator_names(values, prefix)
-    return [(code == F.lit(i)).cast("int").alias(n) for i, n in enumerate(names)]
-
+    return [F.coalesce((code == F.lit(i)).cast("int"), F.lit(0)).alias(n) for i, n in enumerate(names)]
 
-def safe_name(value: str) -> str:
-    return re.sub(r"[^0-9A-Za-z_]", "_", value)

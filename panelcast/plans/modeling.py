@@ -25,9 +25,9 @@ from panelcast.models.boosting import (
     save_model,
 )
 from panelcast.models.mllib_gbt import fit_gbt, score_gbt
+from panelcast.models.splits import exact_best_splits
 from panelcast.operators.encoding import indicator_names
 from panelcast.operators.metrics import regression_metrics, rounded_report
-from panelcast.operators.ranking import running_sums
 from panelcast.operators.stats import quote, string_literal
 from panelcast.plans.common import MODEL_SPECS
 from panelcast.plans.features import BASE_FEATURES, CODE_FEATURE, LABEL_FEATURES, FeatureSet, feature_set, with_frequency_code
@@ -149,43 +149,9 @@ def root_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_first_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feature, the exact threshold that most reduces the train target's squared error.
-
-    Per distinct value: count and sum of centred labels (partial aggregation);
-    running sums over the values in ascending order come from a range-partitioned
-    prefix sum, so a feature with very many distinct values is never one task.
-    """
+    """For each model feature, the exact root split of the train target by squared error."""
     ts = training_set(spark, data_dir)
-    train = ts.train
-    cols = numeric_features(FREQUENCY)
-    mean = train.agg(F.avg(LABEL)).first()[0]
-    args = []
-    for name, col in zip(LABEL_FEATURES, cols):
-        args += [string_literal(name), f"CAST({quote(col)} AS DOUBLE)"]
-    pairs = train.withColumn("_r", F.col(LABEL) - F.lit(mean)).selectExpr(
-        "_r", f"stack({len(cols)}, {', '.join(args)}) AS (feature, x)"
-    )
-    per_value = pairs.groupBy("feature", F.col("x") + F.lit(0.0)).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_r").alias("s")
-    ).toDF("feature", "x", "n", "s")
-    totals = per_value.groupBy("feature").agg(F.sum("n").alias("n_all"), F.sum("s").alias("s_all"))
-    cum = running_sums(per_value, [F.col("x").asc()], ["n", "s"], group_cols=["feature"], small_groups=True)
-    cand = cum.join(F.broadcast(totals), "feature").where(F.col("cum_n") < F.col("n_all"))
-    nl, sl = F.col("cum_n").cast("double"), F.col("cum_s")
-    nr, sr = (F.col("n_all") - F.col("cum_n")).cast("double"), F.col("s_all") - F.col("cum_s")
-    gain = sl * sl / nl + sr * sr / nr - F.col("s_all") * F.col("s_all") / F.col("n_all").cast("double")
-    best = cand.groupBy("feature").agg(
-        F.max(F.struct(gain.alias("gain"), (-F.col("x")).alias("neg_x"), F.col("cum_n").alias("nl"),
-                       (F.col("n_all") - F.col("cum_n")).alias("nr"))).alias("b")
-    )
-    out = totals.join(best, "feature", "left")
-    return out.select(
-        "feature",
-        (-F.col("b.neg_x")).alias("threshold"),
-        F.coalesce(F.col("b.nl"), F.lit(0)).cast("long").alias("n_left"),
-        F.coalesce(F.col("b.nr"), F.col("n_all")).cast("long").alias("n_right"),
-        F.col("b.gain").alias("gain"),
-    )
+    return exact_best_splits(ts.train, dict(zip(LABEL_FEATURES, numeric_features(FREQUENCY))), LABEL)
 
 
 def _metrics(scored: DataFrame, by=("split",)) -> DataFrame:

@@ -1,7 +1,7 @@
 """Distributed histogram gradient boosting with three tree-growth rules.
 
 Training rows are binned once and persisted. Each pass over them is one Spark
-aggregation: every row computes, as SQL expressions, its current prediction
+job: every row computes, as SQL expressions, its current prediction
 (the start value plus all finished trees) and the open leaf it falls in, then
 emits one (model, leaf, feature, bin, residual) record per feature, and the
 records are summed per (model, leaf, feature, bin) with partial aggregation.
@@ -362,15 +362,15 @@ def _histograms(
         }
         for g in active
     ]
-    partial = binned.mapInPandas(partial_histograms(states, n_num, sizes, k), HIST_SCHEMA)
+    partial = binned.mapInArrow(partial_histograms(states, n_num, sizes, k), HIST_SCHEMA)
     cells = sum(len(g.open) for g in active) * (sum(sizes) + k)
     if n_partitions * cells <= MAX_DRIVER_PARTIAL_ROWS:
         # Few partitions: their partial histograms are small enough to add on the driver.
-        raw = partial.toPandas()
+        raw = partial.toArrow().to_pandas()
         pdf = raw.groupby(["m", "node", "f", "bin"], as_index=False)[["g", "n"]].sum()
     else:
         hist = partial.groupBy("m", "node", "f", "bin").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
-        pdf = hist.toPandas()
+        pdf = hist.toArrow().to_pandas()
     out: dict[int, dict[int, _Hist]] = {}
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     for g in active:
@@ -402,14 +402,18 @@ def prepare_training_rows(
     df: DataFrame,
     label: str,
     layout: FeatureLayout,
+    min_partitions: int = 4,
 ) -> DataFrame:
     """Label, bin columns and category index of the training rows, persisted."""
     binned = add_bins(df, layout.numeric, layout.edges)
     cols = [F.col(label).cast("double").alias("label")]
-    cols += [F.col(f"_b{i}") for i in range(len(layout.numeric))]
+    cols += [F.col(f"_b{i}").cast("short").alias(f"_b{i}") for i in range(len(layout.numeric))]
     if layout.category:
         cols.append(F.col(layout.category).cast("int").alias("_cat"))
-    return binned.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every pass runs one task per partition. Large inputs keep their many
+    # partitions; a small table that arrives as one partition is split a little.
+    n_parts = max(min_partitions, df.rdd.getNumPartitions())
+    return binned.select(*cols).repartition(n_parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def make_layout(

@@ -1,4 +1,4 @@
-"""Task-side histogram code of the boosters, run inside ``mapInPandas``.
+"""Task-side histogram code of the boosters, run inside ``mapInArrow``.
 
 This module is shipped to executors by value (it only needs numpy and pandas),
 so a cluster does not have to install the package for training to run.
@@ -36,23 +36,27 @@ def leaf_positions(arrs: dict[str, np.ndarray], bins: np.ndarray, cats: np.ndarr
 
 
 def partial_histograms(states, n_num: int, sizes: list[int], n_cat: int):
-    """Per-partition histogram function for ``mapInPandas`` (numpy inside the task)."""
+    """Per-partition histogram function for ``mapInArrow`` (numpy inside the task)."""
     import pandas as pd
 
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     total_bins = int(offsets[-1])
 
     def run(batches):
+        import pyarrow as pa
+
         acc = {}
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            label = pdf["label"].to_numpy(np.float64)
-            bins = np.stack([pdf[f"_b{i}"].to_numpy(np.int64) for i in range(n_num)], axis=1)
+            names = batch.schema.names
+            label = batch.column(names.index("label")).to_numpy(zero_copy_only=False).astype(np.float64)
+            bins = np.stack(
+                [batch.column(names.index(f"_b{i}")).to_numpy(zero_copy_only=False) for i in range(n_num)], axis=1
+            ).astype(np.int64)
             cats = None
             if n_cat:
-                cats = pdf["_cat"].to_numpy(np.float64)
-                cats = np.where(np.isnan(cats), -1, cats).astype(np.int64)
+                cats = batch.column(names.index("_cat")).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
             for st in states:
                 pred = np.full(len(label), st["base"])
                 for arrs in st["trees"]:
@@ -124,6 +128,7 @@ def partial_histograms(states, n_num: int, sizes: list[int], n_cat: int):
                     )
                 )
         if frames:
-            yield pd.concat(frames, ignore_index=True)
+            out = pd.concat(frames, ignore_index=True)
+            yield pa.RecordBatch.from_pandas(out, preserve_index=False)
 
     return run

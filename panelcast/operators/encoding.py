@@ -13,7 +13,7 @@ and all-zero one-hot indicators.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import global_rank
@@ -22,6 +22,8 @@ ALPHABETICAL = "alphabetical"
 FREQUENCY = "frequency"
 # Largest dictionary that is broadcast to every task (about tens of megabytes).
 MAX_BROADCAST_ROWS = 1_000_000
+# Dictionaries up to this many entries are ranked in a single task.
+MAX_SINGLE_TASK_RANK = 100_000
 # Largest number of indicator columns a wide one-hot table may get.
 MAX_INDICATOR_COLUMNS = 4096
 
@@ -44,7 +46,13 @@ def fit_dictionary(df: DataFrame, column: str = "district", order: str = ALPHABE
         order_by = [F.col("n_rows").desc(), F.col(column).asc()]
     else:
         raise ValueError(f"unknown dictionary order {order!r}")
-    ranked = global_rank(counts, order_by, "code")
+    counts = counts.checkpoint()
+    if counts.count() <= MAX_SINGLE_TASK_RANK:
+        # Small, counted dictionary: one ordered window over it is cheaper than a
+        # distributed rank and its size is bounded by the check above.
+        ranked = counts.withColumn("code", (F.row_number().over(Window.orderBy(*order_by)) - 1).cast("int"))
+    else:
+        ranked = global_rank(counts, order_by, "code")
     return ranked.select(column, "code", "n_rows").checkpoint()
 
 

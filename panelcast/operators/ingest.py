@@ -57,7 +57,7 @@ def quarantined_readings(raw: DataFrame) -> DataFrame:
 def feed_with_parse_result(raw_feed: DataFrame) -> DataFrame:
     """Second-dialect rows renamed to canonical names, plus ``ts`` and ``reason``."""
     ts = timestamp_from_text("obs_time")
-    return raw_feed.withColumnsRenamed(FEED_RENAMES).withColumns(
+    return normalize_columns(raw_feed, FEED_RENAMES).withColumns(
         {"ts": ts, "reason": F.when(ts.isNull(), F.lit("obs_time"))}
     )
 
@@ -73,13 +73,22 @@ def quarantined_feed(raw_feed: DataFrame) -> DataFrame:
     return raw_feed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*raw_cols, "reason")
 
 
+def normalize_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by a dialect mapping; names not in the mapping are kept."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping every row (no deduplication)."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def stack_sources(frames: dict[str, DataFrame]) -> DataFrame:
     """Stack parsed readings of several sources by column name, tagging each row's source.
 
     A plain ``unionByName``: no deduplication, no shuffle.
     """
-    tagged = [df.select(F.lit(name).alias("source"), *PARSED_COLUMNS) for name, df in frames.items()]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df)
-    return out
+    return union_all([df.select(F.lit(name).alias("source"), *PARSED_COLUMNS) for name, df in frames.items()])

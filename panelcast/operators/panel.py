@@ -58,6 +58,23 @@ def split_point(n: Column, fraction: float) -> Column:
     return F.floor(n.cast("double") * F.lit(float(fraction)))
 
 
+def take_split(df: DataFrame, name: str) -> DataFrame:
+    """Rows of one split (``train`` or ``test``) of a split table."""
+    return df.where(F.col("split") == F.lit(name))
+
+
+def with_series_size(df: DataFrame, key: str = SITE, name: str = "n_site_rows") -> DataFrame:
+    """Each row with its series' row count, as an equi-join with per-series counts.
+
+    ``add_positions`` gets the same count from the series window without a join;
+    this form suits callers that have no window over the series yet. The counts
+    table has one row per series and is joined by shuffle (adaptive execution
+    picks a broadcast when it turns out small).
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).cast("long").alias(name))
+    return df.join(counts, key, "inner")
+
+
 def add_split(
     df: DataFrame, fraction: float = 0.7, key: str = SITE, order: str = TIME
 ) -> DataFrame:

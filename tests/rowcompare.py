@@ -50,15 +50,33 @@ def _rows(records, digits):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, str(x)) for x in row)
+    def part(x):
+        if x is None:
+            return (0, "")
+        if isinstance(x, float):
+            return (1, f"{x:.4f}")
+        if isinstance(x, tuple):
+            return (2, str(tuple(part(y) for y in x)))
+        return (1, str(x))
 
+    return tuple(part(x) for x in row)
 
-def assert_same(spark_df, duck, ordered=False, digits=6):
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, duck, ordered=False, digits=12):
+    """Same columns and the same rows (as a multiset unless ``ordered``), doubles within 1e-9."""
     assert list(spark_df.columns) == list(duck.columns), (list(spark_df.columns), list(duck.columns))
     left = _rows([tuple(r) for r in spark_df.collect()], digits)
     right = _rows(duck.rows, digits)
     if not ordered:
         left, right = sorted(left, key=_key), sorted(right, key=_key)
     assert len(left) == len(right), (len(left), len(right))
-    diffs = [(a, b) for a, b in zip(left, right) if a != b]
+    diffs = [(a, b) for a, b in zip(left, right) if not _close(a, b)]
     assert not diffs, diffs[:5]

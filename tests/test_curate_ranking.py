@@ -52,3 +52,13 @@ def test_running_sums_match_a_sequential_cumsum(spark):
     got = got.sort_values(["g", "k"])
     expected = got.groupby("g")["v"].cumsum()
     assert (got["cum_v"].to_numpy() == expected.to_numpy()).all()
+
+
+def test_dialect_columns_map_to_canonical_names(spark):
+    from panelcast.operators.ingest import normalize_columns, union_all
+    from panelcast.sources.schemas import FEED_RENAMES
+
+    df = spark.createDataFrame([(1, 2.0, 3.0)], "site_id long, pm2_5_ugm3 double, temperature_celsius double")
+    out = normalize_columns(df, FEED_RENAMES)
+    assert out.columns == ["site_id", "pm2_5", "temperature"]
+    assert union_all([out, out.select("temperature", "site_id", "pm2_5")]).count() == 2

@@ -24,6 +24,8 @@ VERSION = "collected_at"
 PARTITION = "obs_month"
 # Distinct months in one batch are few; above this many we skip the broadcast hint.
 MAX_BROADCAST_PARTITIONS = 100_000
+# Rows per written file (about a few hundred megabytes of readings).
+MAX_ROWS_PER_FILE = 5_000_000
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
@@ -77,11 +79,14 @@ def merge_readings(
     else:
         merged = incoming
     merged = merged.checkpoint()
-    n_files = files_per_partition or max(1, shuffle_partitions(spark) // 8)
+    # Each month is spread over up to ``n_files`` writers by a site hash, and files are
+    # capped in rows, so a month of a very large collection never lands in one task.
+    n_files = files_per_partition or shuffle_partitions(spark)
     (
         merged.repartition(F.col(PARTITION), F.pmod(F.xxhash64("site_id"), F.lit(n_files)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy(PARTITION)
         .parquet(table_path)
     )

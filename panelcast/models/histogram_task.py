@@ -15,24 +15,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def leaf_positions(arrs: dict[str, np.ndarray], bins: np.ndarray, cats: np.ndarray | None) -> np.ndarray:
-    """Heap position of the leaf each row reaches."""
+    """Heap position of the leaf each row reaches.
+
+    ``bins`` is column-major (one contiguous column per feature), so every
+    internal node costs one whole-column comparison instead of per-row lookups.
+    """
     n = bins.shape[0]
-    node = np.zeros(n, np.int64)
-    rows = np.arange(n)
     feat, thr, is_cat = arrs["feat"], arrs["thr"], arrs["cat"]
-    while True:
-        f = feat[node]
-        inner = f >= 0
-        if not inner.any():
-            return node
-        num = inner & ~is_cat[node]
-        go_left = np.zeros(n, bool)
-        if num.any():
-            go_left[num] = bins[rows[num], f[num]] <= thr[node[num]]
-        catm = inner & is_cat[node]
-        if catm.any():
-            go_left[catm] = cats[catm] != thr[node[catm]]
-        node = np.where(inner, np.where(go_left, 2 * node + 1, 2 * node + 2), node)
+    pos = np.zeros(n, np.int64)
+    level_start = 0
+    while level_start < len(feat):
+        level_end = 2 * level_start + 1
+        internal = [nid for nid in range(level_start, min(level_end, len(feat))) if feat[nid] >= 0]
+        if not internal:
+            return pos
+        right = np.zeros(n, bool)
+        moved = np.zeros(n, bool)
+        for nid in internal:
+            here = pos == nid
+            if is_cat[nid]:
+                test = cats == thr[nid]
+            else:
+                test = bins[:, feat[nid]] > thr[nid]
+            right |= here & test
+            moved |= here
+        pos = np.where(moved, 2 * pos + 1 + right, pos)
+        level_start = level_end
+    return pos
 
 
 def partial_histograms(states, n_num: int, sizes: list[int], n_cat: int):
@@ -51,9 +60,9 @@ def partial_histograms(states, n_num: int, sizes: list[int], n_cat: int):
                 continue
             names = batch.schema.names
             label = batch.column(names.index("label")).to_numpy(zero_copy_only=False).astype(np.float64)
-            bins = np.stack(
-                [batch.column(names.index(f"_b{i}")).to_numpy(zero_copy_only=False) for i in range(n_num)], axis=1
-            ).astype(np.int64)
+            bins = np.empty((batch.num_rows, n_num), np.int64, order="F")
+            for i in range(n_num):
+                bins[:, i] = batch.column(names.index(f"_b{i}")).to_numpy(zero_copy_only=False)
             cats = None
             if n_cat:
                 cats = batch.column(names.index("_cat")).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)

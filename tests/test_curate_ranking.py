@@ -62,3 +62,21 @@ def test_dialect_columns_map_to_canonical_names(spark):
     out = normalize_columns(df, FEED_RENAMES)
     assert out.columns == ["site_id", "pm2_5", "temperature"]
     assert union_all([out, out.select("temperature", "site_id", "pm2_5")]).count() == 2
+
+
+def test_a_hot_group_of_copies_curates_to_one_row(spark):
+    hot = [(7, "Hot", T, 3.0, T)] * 600
+    rest = [(s, "Cold", T + dt.timedelta(hours=h), float(h), T) for s in range(1, 7) for h in range(200)]
+    parsed = _parsed(spark, hot + rest).repartition(8)
+    out = latest_versions(parsed)
+    assert out.count() == 1 + 6 * 200
+    assert out.where(F.col("site_id") == 7).count() == 1
+
+
+def test_parsed_plus_quarantined_equals_input(spark, sf_small):
+    from panelcast.operators.ingest import parsed_readings, quarantined_readings
+    from panelcast.sources.tables import read_readings, table_path
+
+    raw = read_readings(spark, table_path(sf_small, "air_readings"))
+    assert parsed_readings(raw).count() + quarantined_readings(raw).count() == raw.count()
+    assert quarantined_readings(raw).where(F.col("reason").isNull()).count() == 0

@@ -85,6 +85,23 @@ def panel_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_panel(curated(spark, data_dir)).select("site_id", "ts", "district", "pm2_5")
 
 
+def daily_district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and observation day: sites reporting, readings, and PM2.5 mean and peak.
+
+    The daily digest of the curated collection. Means and peaks use the valid
+    (non-null, non-NaN) PM2.5 values only; a null district is left out.
+    """
+    rows = curated(spark, data_dir).where(F.col("district").isNotNull())
+    valid = F.when(~F.isnan("pm2_5"), F.col("pm2_5"))
+    return rows.groupBy("district", F.to_date("ts").alias("obs_date")).agg(
+        F.count_distinct("site_id").cast("long").alias("n_sites"),
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.count(valid).cast("long").alias("n_valid_pm2_5"),
+        F.avg(valid).alias("mean_pm2_5"),
+        F.max(valid).alias("max_pm2_5"),
+    )
+
+
 def hourly_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_gaps(curated(spark, data_dir))
 
@@ -178,6 +195,12 @@ SERIES_COUNTS_SQL = (
     f"SELECT site_id, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts FROM ({CURATED_SQL}) GROUP BY site_id"
 )
 SERIES_FILTER_SQL = f"SELECT * FROM ({CURATED_SQL}) WHERE district = 'Port Velmorra'"
+DAILY_DISTRICT_SUMMARY_SQL = (
+    "SELECT district, CAST(ts AS DATE) AS obs_date, count(DISTINCT site_id) AS n_sites, count(*) AS n_rows, "
+    "count(pm2_5) FILTER (WHERE NOT isnan(pm2_5)) AS n_valid_pm2_5, "
+    "avg(pm2_5) FILTER (WHERE NOT isnan(pm2_5)) AS mean_pm2_5, max(pm2_5) FILTER (WHERE NOT isnan(pm2_5)) AS max_pm2_5 "
+    f"FROM ({CURATED_SQL}) WHERE district IS NOT NULL GROUP BY district, CAST(ts AS DATE)"
+)
 PANEL_SORT_SQL = f"SELECT site_id, ts, district, pm2_5 FROM ({CURATED_SQL}) ORDER BY site_id, ts"
 HOURLY_GAP_SQL = (
     "SELECT site_id, count(*) AS n_rows, date_diff('hour', min(ts), max(ts)) + 1 AS expected_hours, "

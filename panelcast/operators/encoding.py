@@ -76,10 +76,6 @@ def encode(
     return joined
 
 
-def dictionary_size(dictionary: DataFrame) -> int:
-    return dictionary.count()
-
-
 def indicator_names(values: list[str], prefix: str = "district") -> list[str]:
     """``<prefix>_<value>`` per value, made unique under case-insensitive resolution."""
     names, seen = [], set()

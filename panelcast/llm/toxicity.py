@@ -1,7 +1,7 @@
 """Score documents for toxicity and point to the sentences at fault.
 
-Labels exist for documents only. A sentence's score is a logistic function of the words in
-it, a document's score is the noisy-or of its sentences (toxic unless every sentence is
+Labels exist for documents only. A sentence's score is a logistic function of the distinct
+words in it, a document's score is the noisy-or of its sentences (toxic unless every sentence is
 clean), and the word weights are fitted so that the documents' scores match their labels.
 """
 
@@ -57,14 +57,14 @@ class ToxicityModel:
         return known
 
     def sentence_score(self, sentence: str) -> float:
-        z = self.bias + sum(map(self._weight, _WORD.findall(sentence)))
+        z = self.bias + sum(map(self._weight, {*_WORD.findall(sentence)}))
         return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
     def score(self, text: str | None) -> float:
         """Noisy-or of the sentences; 0 for a text without any."""
         clean = 0.0
         for sentence in _SENTENCE.findall(text or ""):
-            z = self.bias + sum(map(self._weight, _WORD.findall(sentence)))
+            z = self.bias + sum(map(self._weight, {*_WORD.findall(sentence)}))
             clean -= np.log1p(np.exp(min(z, 40.0)))
         return float(-np.expm1(clean))
 
@@ -103,7 +103,7 @@ def fit_model(texts: list[str], labels: list[int], toxic_share: float, steps: in
     bare = np.zeros(len(texts))  # sentences without any kept part score alike, so they are counted only
     for d, text in enumerate(texts):
         for sentence in _SENTENCE.findall(text):
-            kept = [column[p] for w in _WORD.findall(sentence) for p in word_parts(w) if p in column]
+            kept = [column[p] for w in sorted({*_WORD.findall(sentence)}) for p in word_parts(w) if p in column]
             if kept:
                 doc.append(d)
                 row += [n] * len(kept)

@@ -48,7 +48,7 @@ def hour_from_text(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     stripped = F.trim(F.replace(text, F.lit(":00"), F.lit("")))
-    value = F.when(stripped.rlike(r"^[0-9]+$"), stripped.try_cast("int"))
+    value = F.when(stripped.rlike(r"^[0-9]+\z"), stripped.try_cast("int"))
     return F.when((value >= 0) & (value <= 24), value)
 
 

@@ -335,12 +335,10 @@ def _tree_arrays(tree: dict[int, dict], open_leaves=()) -> dict[str, np.ndarray]
 
 
 HIST_SCHEMA = "m int, node int, f int, bin int, g double, n long"
-# Above this many partial-histogram rows, Spark (not the driver) adds them up.
-MAX_DRIVER_PARTIAL_ROWS = 2_000_000
 
 
 def _histograms(
-    binned: DataFrame, growers: list[_Grower], n_num: int, has_cat: bool, n_partitions: int
+    binned: DataFrame, growers: list[_Grower], n_num: int, has_cat: bool
 ) -> dict:
     """One pass: {model index: {node: _Hist}} for the open leaves of every active model.
 
@@ -363,14 +361,8 @@ def _histograms(
         for g in active
     ]
     partial = binned.mapInArrow(partial_histograms(states, n_num, sizes, k), HIST_SCHEMA)
-    cells = sum(len(g.open) for g in active) * (sum(sizes) + k)
-    if n_partitions * cells <= MAX_DRIVER_PARTIAL_ROWS:
-        # Few partitions: their partial histograms are small enough to add on the driver.
-        raw = partial.toArrow().to_pandas()
-        pdf = raw.groupby(["m", "node", "f", "bin"], as_index=False)[["g", "n"]].sum()
-    else:
-        hist = partial.groupBy("m", "node", "f", "bin").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
-        pdf = hist.toArrow().to_pandas()
+    hist = partial.groupBy("m", "node", "f", "bin").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
+    pdf = hist.toArrow().to_pandas()
     out: dict[int, dict[int, _Hist]] = {}
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     for g in active:
@@ -440,9 +432,8 @@ def fit_boosters(
         stats = binned.agg(F.avg("label").alias("mean"), F.count(F.lit(1)).alias("n")).first()
         base = float(stats["mean"]) if stats["n"] else 0.0
         growers = [_Grower(i, s, layout, base) for i, s in enumerate(specs)]
-        n_partitions = binned.rdd.getNumPartitions()
         while any(g.active for g in growers):
-            hists = _histograms(binned, growers, len(layout.numeric), bool(layout.category), n_partitions)
+            hists = _histograms(binned, growers, len(layout.numeric), bool(layout.category))
             for g in growers:
                 if g.active:
                     g.absorb(hists.get(g.index, {}))

@@ -17,10 +17,9 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
+from panelcast.models.binning import MAX_BINS
 from panelcast.models.boosting import BoosterSpec
 
-MAX_BINS = 64
-
 
 def gbt_pipeline(
     spec: BoosterSpec,

@@ -22,8 +22,6 @@ from panelcast.sources.schemas import CURATED_COLUMNS
 KEY = ["site_id", "ts"]
 VERSION = "collected_at"
 PARTITION = "obs_month"
-# Distinct months in one batch are few; above this many we skip the broadcast hint.
-MAX_BROADCAST_PARTITIONS = 100_000
 # Rows per written file (about a few hundred megabytes of readings).
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -50,7 +48,9 @@ def _table_exists(spark: SparkSession, table_path: str) -> bool:
     try:
         spark.read.parquet(table_path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -69,10 +69,9 @@ def merge_readings(
     checkpoint_dir(spark)
     incoming = latest_versions(batch).withColumn(PARTITION, F.trunc(F.col("ts"), "month"))
     if _table_exists(spark, table_path):
-        months = incoming.select(PARTITION).distinct().checkpoint()
-        if months.count() <= MAX_BROADCAST_PARTITIONS:
-            months = F.broadcast(months)
-        current = spark.read.parquet(table_path).join(months, PARTITION, "left_semi")
+        # A list of months is bounded by the calendar, and as literals it prunes the scan.
+        months = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
+        current = spark.read.parquet(table_path).where(F.col(PARTITION).isin(months))
         merged = latest_versions(
             current.select(CURATED_COLUMNS).unionByName(incoming.select(CURATED_COLUMNS))
         ).withColumn(PARTITION, F.trunc(F.col("ts"), "month"))

@@ -13,7 +13,7 @@ and all-zero one-hot indicators.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import global_rank
@@ -22,10 +22,6 @@ ALPHABETICAL = "alphabetical"
 FREQUENCY = "frequency"
 # Largest dictionary that is broadcast to every task (about tens of megabytes).
 MAX_BROADCAST_ROWS = 1_000_000
-# Dictionaries up to this many entries are ranked in a single task.
-MAX_SINGLE_TASK_RANK = 100_000
-# Largest number of indicator columns a wide one-hot table may get.
-MAX_INDICATOR_COLUMNS = 4096
 
 
 def fit_dictionary(df: DataFrame, column: str = "district", order: str = ALPHABETICAL) -> DataFrame:
@@ -46,13 +42,7 @@ def fit_dictionary(df: DataFrame, column: str = "district", order: str = ALPHABE
         order_by = [F.col("n_rows").desc(), F.col(column).asc()]
     else:
         raise ValueError(f"unknown dictionary order {order!r}")
-    counts = counts.checkpoint()
-    if counts.count() <= MAX_SINGLE_TASK_RANK:
-        # Small, counted dictionary: one ordered window over it is cheaper than a
-        # distributed rank and its size is bounded by the check above.
-        ranked = counts.withColumn("code", (F.row_number().over(Window.orderBy(*order_by)) - 1).cast("int"))
-    else:
-        ranked = global_rank(counts, order_by, "code")
+    ranked = global_rank(counts.checkpoint(), order_by, "code")
     return ranked.select(column, "code", "n_rows").checkpoint()
 
 
@@ -88,18 +78,11 @@ def indicator_names(values: list[str], prefix: str = "district") -> list[str]:
     return names
 
 
-def indicator_columns(
-    code: Column, dictionary: DataFrame, column: str = "district", prefix: str = "district"
-) -> list[Column]:
-    """One 0/1 column per dictionary entry, in code order, from a code column.
+def indicators(column: Column, prefix: str = "district") -> Column:
+    """The indicators of a category as a sparse map: the one that is set, by name; all others are 0.
 
-    This is the wide form; it needs the K values on the driver, so K is capped.
-    Models use the compact form (the code as an index) instead.
+    A category may have any number of values. Null sets no indicator.
     """
-    k = dictionary.count()
-    if k > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"{k} categories exceed the wide one-hot cap of {MAX_INDICATOR_COLUMNS}")
-    values = [r[column] for r in dictionary.orderBy("code").select(column).collect()]
-    names = indicator_names(values, prefix)
-    return [F.coalesce((code == F.lit(i)).cast("int"), F.lit(0)).alias(n) for i, n in enumerate(names)]
-
+    return F.when(column.isNotNull(), F.create_map(F.concat(F.lit(f"{prefix}_"), column), F.lit(1))).otherwise(
+        F.create_map().cast("map<string,int>")
+    )

@@ -33,9 +33,18 @@ def duplicate_deliveries(parsed: DataFrame) -> DataFrame:
     return per_key.where(F.col("n_rows") >= 2)
 
 
+def _seconds_between(start, end):
+    """Whole seconds between two times without a zone, whatever clock changes the session's zone has."""
+
+    def of_day(ts):
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    return F.date_diff(end, start).cast("long") * 86400 + of_day(end) - of_day(start)
+
+
 def arrival_delays(parsed: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per site and observation day: rows, rows later than the threshold, largest delay."""
-    delay_s = F.timestamp_diff("SECOND", F.col(TIME), F.col("collected_at"))
+    delay_s = _seconds_between(F.col(TIME), F.col("collected_at"))
     late = F.col("collected_at") > F.col(TIME) + F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
     return parsed.groupBy(SITE, F.to_date(TIME).alias("obs_date")).agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
@@ -53,7 +62,7 @@ def series_sizes(curated: DataFrame) -> DataFrame:
 
 
 def _hours_between(start, end):
-    return F.timestamp_diff("HOUR", start, end)
+    return F.floor(_seconds_between(start, end) / 3600)
 
 
 def hourly_gaps(curated: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from panelcast.operators.encoding import (
     FREQUENCY,
     encode,
     fit_dictionary,
-    indicator_columns,
+    indicators,
 )
 from panelcast.operators.panel import add_calendar, add_cyclical, add_split, lagged_complete
 from panelcast.plans.common import SCORE, curated
@@ -165,12 +165,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide one-hot form: complete rows plus one 0/1 ``district_<value>`` column each."""
+    """Every complete reading with its district's indicator; indicators that are 0 are left out of the map."""
     complete = complete_rows(curated(spark, data_dir))
-    dictionary = fit_dictionary(complete, "district", ALPHABETICAL)
-    coded = encode(complete, dictionary, "district", "_code")
-    indicators = indicator_columns(F.col("_code"), dictionary)
-    return coded.select(*CURATED_COLUMNS, *LAG_COLUMNS, *indicators)
+    return complete.select(*CURATED_COLUMNS, *LAG_COLUMNS, indicators(F.col("district")).alias("indicators"))
 
 
 def encode_new_districts(spark: SparkSession, data_dir: str) -> DataFrame:

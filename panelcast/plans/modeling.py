@@ -8,8 +8,6 @@ table: ``frequency`` puts the frequency-ordered code in as a plain number
 
 from __future__ import annotations
 
-import os
-from collections import OrderedDict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,7 +26,7 @@ from panelcast.models.boosting import (
 )
 from panelcast.models.mllib_gbt import fit_gbt, score_gbt
 from panelcast.models.splits import exact_best_splits
-from panelcast.operators.encoding import indicator_names
+from panelcast.operators.encoding import encode, indicator_names
 from panelcast.operators.metrics import regression_metrics, rounded_report
 from panelcast.operators.stats import quote, string_literal
 from panelcast.plans.common import MODEL_SPECS, READINGS
@@ -50,7 +48,6 @@ class TrainingSet:
     features: FeatureSet
     rows: DataFrame
     category_names: list[str]
-    source: tuple | None = None
 
     @property
     def train(self) -> DataFrame:
@@ -61,35 +58,11 @@ class TrainingSet:
         return self.rows.where(F.col("split") == "test")
 
 
-def _source_identity(spark: SparkSession, data_dir: str) -> tuple | None:
-    """Identity of the input tables (path, size, modification time), for local folders only."""
-    if "://" in data_dir or data_dir.startswith("file:"):
-        return None
-    stats = []
-    for name in (READINGS, MODEL_SPECS):
-        path = os.path.abspath(table_path(data_dir, name))
-        if not os.path.exists(path):
-            return None
-        st = os.stat(path)
-        stats.append((path, st.st_size, st.st_mtime_ns))
-    return (spark.sparkContext.applicationId, *stats)
-
-
 def training_set(spark: SparkSession, data_dir: str, write_to: str | None = None) -> TrainingSet:
     fs = feature_set(spark, data_dir, write_to=write_to)
     rows = with_frequency_code(fs, FREQ_COLUMN).checkpoint()
     values = [r["district"] for r in fs.alphabetical.orderBy("code").select("district").collect()]
-    return TrainingSet(fs, rows, indicator_names(values), _source_identity(spark, data_dir))
-
-
-# Fitted models of this process, keyed by input identity, encoding and settings: a
-# deterministic fit on unchanged tables is not repeated. Bounded; models are small.
-_FITTED: OrderedDict = OrderedDict()
-MAX_FITTED = 16
-
-
-def clear_model_cache() -> None:
-    _FITTED.clear()
+    return TrainingSet(fs, rows, indicator_names(values))
 
 
 def numeric_features(encoding: str) -> list[str]:
@@ -126,20 +99,8 @@ class Trained:
 
 def train_models(ts: TrainingSet, specs: list[BoosterSpec], encoding: str) -> list[Trained]:
     """Fit every spec on the same train rows; histogram boosters share their passes."""
-    keys = {s.name: (ts.source, encoding, repr(s)) for s in specs}
-    out: dict[str, Trained] = {}
-    if ts.source is not None:
-        for s in specs:
-            if keys[s.name] in _FITTED:
-                out[s.name] = _FITTED[keys[s.name]]
-    specs_to_fit = [s for s in specs if s.name not in out]
-    out.update(_fit(ts, specs_to_fit, encoding))
-    if ts.source is not None:
-        for s in specs_to_fit:
-            _FITTED[keys[s.name]] = out[s.name]
-            while len(_FITTED) > MAX_FITTED:
-                _FITTED.popitem(last=False)
-    return [out[s.name] for s in specs]
+    fitted = _fit(ts, specs, encoding)
+    return [fitted[s.name] for s in specs]
 
 
 def _fit(ts: TrainingSet, specs: list[BoosterSpec], encoding: str) -> dict[str, Trained]:
@@ -295,10 +256,13 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = training_set(spark, data_dir)
     trained = _standard_model(spark, data_dir, ts)
     path = new_run_dir(spark, "saved-model")
-    save_model(spark, trained.booster, path)
+    save_model(spark, trained.booster, f"{path}/model")
+    ts.features.frequency.write.parquet(f"{path}/dictionary_frequency")
+    trained.booster.transform(ts.test, "prediction_saved").drop(FREQ_COLUMN).write.parquet(f"{path}/rows")
+
     fresh = spark.newSession()
-    loaded = load_model(fresh, path)
-    test = ts.test.select("site_id", "ts", *numeric_features(FREQUENCY))
-    before = trained.booster.transform(test, "prediction_saved")
-    after = loaded.transform(before, "prediction_loaded")
-    return after.select("site_id", "ts", "prediction_saved", "prediction_loaded")
+    loaded = load_model(fresh, f"{path}/model")
+    dictionary = fresh.read.parquet(f"{path}/dictionary_frequency")
+    coded = encode(fresh.read.parquet(f"{path}/rows"), dictionary, "district", FREQ_COLUMN)
+    scored = loaded.transform(coded, "prediction_loaded")
+    return scored.select("site_id", "ts", "prediction_saved", "prediction_loaded")

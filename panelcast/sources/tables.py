@@ -36,26 +36,23 @@ def read_model_specs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_SPECS_SCHEMA).parquet(path)
 
 
-def csv_schema() -> T.StructType:
-    """Schema of the delivered CSV files, under their header names."""
-    by_name = {f.name: f for f in RAW_READINGS_SCHEMA.fields}
-    return T.StructType(
-        [
-            T.StructField(header, by_name[canonical].dataType, True)
-            for header, canonical in CSV_HEADER_TO_CANONICAL.items()
-        ]
-    )
+def csv_schema(header: list[str]) -> T.StructType:
+    """Types of delivered CSV columns, in the order of their header; unknown columns are text."""
+    canonical = {f.name: f.dataType for f in RAW_READINGS_SCHEMA.fields}
+    kinds = {name: canonical[own] for name, own in CSV_HEADER_TO_CANONICAL.items()}
+    return T.StructType([T.StructField(name, kinds.get(name, T.StringType()), True) for name in header])
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV files of the first provider, typed and renamed to canonical names.
 
-    Columns are matched to the schema by header name (``enforceSchema`` off), so
-    files whose columns come in another order still load correctly. Day and hour
-    stay text; parsing them is the ingest step's job.
+    Columns are found by header name, in any order; those that the files lack (such as
+    ``site_id`` or ``collected_at``) are null. Day and hour stay text; parsing them is the
+    ingest step's job.
     """
+    header = spark.read.option("header", "true").csv(path).columns
     raw = (
-        spark.read.schema(csv_schema())
+        spark.read.schema(csv_schema(header))
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
@@ -66,7 +63,12 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     renamed = raw.withColumnsRenamed(CSV_HEADER_TO_CANONICAL)
-    return renamed.select([f.name for f in RAW_READINGS_SCHEMA.fields])
+    return renamed.select(
+        [
+            F.col(f.name) if f.name in renamed.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in RAW_READINGS_SCHEMA.fields
+        ]
+    )
 
 
 def write_readings_csv(df: DataFrame, path: str) -> None:

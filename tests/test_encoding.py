@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from panelcast.operators.encoding import ALPHABETICAL, FREQUENCY, encode, fit_dictionary, indicator_columns
+from panelcast.operators.encoding import ALPHABETICAL, FREQUENCY, encode, fit_dictionary, indicators
 
 
 def _keys(spark, keys):
@@ -22,18 +22,19 @@ def test_null_keys_are_not_a_category(spark):
     assert d.count() == 1
 
 
-def test_unseen_values_get_the_reserved_code_and_no_indicator(spark):
+def test_unseen_values_get_the_reserved_code(spark):
     d = fit_dictionary(_keys(spark, ["b", "b", "c", "a", "Z"]), "district", ALPHABETICAL)
     new = encode(_keys(spark, ["a", "unseen"]), d, "district", "code", unseen_code=4)
     assert {r["district"]: r["code"] for r in new.collect()} == {"a": 1, "unseen": 4}
-    rows = encode(_keys(spark, ["b", "c", "a", "Z", "unseen"]), d, "district", "code")
-    wide = rows.select("district", *indicator_columns(F.col("code"), d))
-    for r in wide.collect():
-        total = sum(r[c] for c in wide.columns[1:])
-        assert total == (0 if r["district"] == "unseen" else 1)
+
+
+def test_each_row_sets_the_indicator_of_its_own_value(spark):
+    keys = [None, *[f"k{i}" for i in range(6000)]]
+    rows = _keys(spark, keys).select("district", indicators(F.col("district")).alias("set")).collect()
+    assert {r["district"]: r["set"] for r in rows} == {k: {f"district_{k}": 1} if k else {} for k in keys}
 
 
 def test_many_districts_rank_like_a_sort(spark):
-    keys = [f"k{i:05d}" for i in range(3000)]
+    keys = [f"k{i:05d}" for i in range(6000)]
     d = fit_dictionary(_keys(spark, keys[::-1]), "district", ALPHABETICAL)
     assert {r["district"]: r["code"] for r in d.collect()} == {k: i for i, k in enumerate(keys)}

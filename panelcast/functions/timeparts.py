@@ -101,3 +101,16 @@ def cyclical_columns(hour: str = "hour", dow: str = "day_of_week") -> dict[str,
     hs, hc = cyclical(hour, 24)
     ds, dc = cyclical(dow, 7)
     return {"hour_sin": hs, "hour_cos": hc, "day_of_week_sin": ds, "day_of_week_cos": dc}
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds between two times without a zone, whatever clock changes the session's zone has."""
+
+    def of_day(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    return F.date_diff(end, start).cast("long") * 86400 + of_day(end) - of_day(start)
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    return F.floor(seconds_between(start, end) / 3600)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.timeparts import calendar_columns, cyclical_columns
+from panelcast.functions.timeparts import calendar_columns, cyclical_columns, hours_between
 
 SITE = "site_id"
 TIME = "ts"
@@ -108,3 +108,21 @@ def sort_panel(df: DataFrame, key: str = SITE, order: str = TIME) -> DataFrame:
 def lagged_complete(curated: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Curated rows with lags, then only the rows with every column present."""
     return drop_incomplete(add_lags(curated, lags))
+
+
+def fill_hours(parsed: DataFrame, lags: Sequence[int] = LAGS, target: str = TARGET) -> DataFrame:
+    """An unbroken hourly series per site: the last known target is carried across gaps.
+
+    An hour's own value is the largest target among its latest fetched rows. ``hours_carried``
+    tells how old a value is, and ``lag_<k>h`` is the series exactly ``k`` hours earlier.
+    """
+    known = F.when(~F.isnan(target), F.col(target))
+    own = parsed.groupBy(SITE, TIME).agg(F.max(F.struct("collected_at", known.alias(target)))[target].alias(target))
+    own = own.where(F.col(target).isNotNull())
+    until_next = F.coalesce(hours_between(F.col(TIME), F.lead(TIME).over(series_window())), F.lit(1))
+    filled = (
+        own.withColumn("_hours", until_next)
+        .select(SITE, TIME, target, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_hours") - 1)).alias("hours_carried"))
+        .withColumn(TIME, F.col(TIME) + F.make_dt_interval(F.lit(0), F.col("hours_carried").cast("int")))
+    )
+    return filled.withColumns({f"lag_{k}h": F.lag(target, k).over(series_window()) for k in lags})

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.timeparts import hours_between, seconds_between
 from panelcast.operators.panel import LAGS, SITE, TIME, series_window
 from panelcast.sources.schemas import PARSED_COLUMNS
 
@@ -33,18 +34,9 @@ def duplicate_deliveries(parsed: DataFrame) -> DataFrame:
     return per_key.where(F.col("n_rows") >= 2)
 
 
-def _seconds_between(start, end):
-    """Whole seconds between two times without a zone, whatever clock changes the session's zone has."""
-
-    def of_day(ts):
-        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-
-    return F.date_diff(end, start).cast("long") * 86400 + of_day(end) - of_day(start)
-
-
 def arrival_delays(parsed: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per site and observation day: rows, rows later than the threshold, largest delay."""
-    delay_s = _seconds_between(F.col(TIME), F.col("collected_at"))
+    delay_s = seconds_between(F.col(TIME), F.col("collected_at"))
     late = F.col("collected_at") > F.col(TIME) + F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
     return parsed.groupBy(SITE, F.to_date(TIME).alias("obs_date")).agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
@@ -61,17 +53,13 @@ def series_sizes(curated: DataFrame) -> DataFrame:
     )
 
 
-def _hours_between(start, end):
-    return F.floor(_seconds_between(start, end) / 3600)
-
-
 def hourly_gaps(curated: DataFrame) -> DataFrame:
     """Per site: rows, hours spanned, missing hours and the longest run of absent hours."""
     prev = F.lag(TIME, 1).over(series_window())
-    steps = curated.select(SITE, TIME, (_hours_between(prev, F.col(TIME)) - 1).alias("_gap"))
+    steps = curated.select(SITE, TIME, (hours_between(prev, F.col(TIME)) - 1).alias("_gap"))
     per_site = steps.groupBy(SITE).agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
-        (_hours_between(F.min(TIME), F.max(TIME)) + 1).cast("long").alias("expected_hours"),
+        (hours_between(F.min(TIME), F.max(TIME)) + 1).cast("long").alias("expected_hours"),
         F.coalesce(F.max("_gap"), F.lit(0)).cast("long").alias("longest_gap_hours"),
     )
     return per_site.select(

@@ -18,6 +18,7 @@ from panelcast.operators.panel import (
     add_positions,
     add_split,
     drop_incomplete,
+    fill_hours,
     select_series,
     sort_panel,
 )
@@ -102,6 +103,11 @@ def daily_district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's PM2.5 for every hour of its span, with lags in true hours."""
+    return fill_hours(parsed(spark, data_dir))
+
+
 def hourly_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_gaps(curated(spark, data_dir))
 
@@ -259,3 +265,14 @@ SPLIT_SUMMARY_SQL = (
     "count(*) FILTER (WHERE split = 'test') AS n_test, max(ts) FILTER (WHERE split = 'train') AS last_train_ts, "
     f"min(ts) FILTER (WHERE split = 'test') AS first_test_ts FROM ({SPLIT_SQL}) GROUP BY site_id"
 )
+HOURLY_PANEL_SQL = (
+    "WITH latest AS (SELECT site_id, ts, pm2_5, collected_at = max(collected_at) OVER (PARTITION BY site_id, ts) AS top "
+    f"FROM ({PARSED_READINGS_SQL})), own AS (SELECT site_id, ts, max(pm2_5) AS v FROM latest "
+    "WHERE top AND pm2_5 IS NOT NULL AND NOT isnan(pm2_5) GROUP BY site_id, ts), "
+    "hours AS (SELECT site_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM own GROUP BY site_id), "
+    "filled AS (SELECT h.site_id, h.ts, o.v AS pm2_5, date_diff('hour', o.ts, h.ts) AS hours_carried "
+    "FROM hours h ASOF JOIN own o ON h.site_id = o.site_id AND h.ts >= o.ts) SELECT f.*, "
+    + ", ".join(f"l{k}.pm2_5 AS lag_{k}h" for k in LAGS)
+    + " FROM filled f "
+    + " ".join(f"LEFT JOIN filled l{k} ON l{k}.site_id = f.site_id AND l{k}.ts = f.ts - INTERVAL {k} HOUR" for k in LAGS)
+)

@@ -3,13 +3,12 @@
 Every job that materialises data (checkpoints, written tables, saved models)
 places it under the folder named by ``spark.checkpoint.dir``. On a cluster that
 setting must point at shared storage, so that any executor can read what
-another wrote and a lost executor costs only recomputation. Only a local-mode
-session without the setting gets a fresh private folder.
+another wrote and a lost executor costs only recomputation. Without the setting, a
+folder in the SQL warehouse is used, which all executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,18 +24,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/panelcast-checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Run folders that this process handed out, by application.
+_RUN_DIRS: dict[str, list[str]] = {}
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job`` under the checkpoint dir."""
-    return f"{checkpoint_dir(spark)}/panelcast-runs/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_dir(spark)}/panelcast-runs/{job}-{uuid.uuid4().hex[:12]}"
+    _RUN_DIRS.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def remove_run_dirs(spark: SparkSession) -> None:
+    """Delete the run folders of this session's jobs, once their results are written elsewhere."""
+    for path in _RUN_DIRS.pop(spark.sparkContext.applicationId, []):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

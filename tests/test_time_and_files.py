@@ -6,8 +6,9 @@ import pytest
 
 from panelcast.functions.timeparts import hour_from_text
 from panelcast.operators.reports import arrival_delays, hourly_gaps
+from panelcast.plans.forecast import errors_by_gap
 from panelcast.plans.modeling import model_save_load
-from panelcast.session import new_run_dir
+from panelcast.session import new_run_dir, remove_run_dirs
 from panelcast.sources.schemas import CSV_HEADER_TO_CANONICAL
 from panelcast.sources.tables import read_readings_csv
 
@@ -53,3 +54,23 @@ def test_csv_columns_are_found_by_name(spark):
 def test_saved_model_scores_alike_in_a_fresh_session(spark, sf_small):
     rows = model_save_load(spark, sf_small).collect()
     assert rows and all(r["prediction_saved"] == r["prediction_loaded"] for r in rows)
+
+
+def test_errors_are_split_by_the_gap_before_a_reading(spark):
+    day = dt.datetime(2024, 5, 1)
+    readings = spark.createDataFrame([(1, day + dt.timedelta(hours=h)) for h in (0, 1, 2, 5)], "site_id long, ts timestamp_ntz")
+    scored = [(1, day + dt.timedelta(hours=h), "Harbour", 10.0, p) for h, p in ((1, 11.0), (2, 7.0), (5, 14.0))]
+    df = spark.createDataFrame(scored, "site_id long, ts timestamp_ntz, district string, actual double, prediction double")
+    found = {r["hours_since_previous"]: r for r in errors_by_gap(df, readings).collect()}
+    assert (found[1]["n_rows"], found[1]["mae"], found[1]["bias"]) == (2, 2.0, -1.0)
+    assert (found[3]["n_rows"], found[3]["rmse"]) == (1, 4.0)
+
+
+def test_run_folders_are_removed_on_request_only(spark):
+    session = spark.newSession()
+    path = new_run_dir(session, "test-removal")
+    session.range(3).write.parquet(path)
+    assert session.read.parquet(path).count() == 3
+    remove_run_dirs(session)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        session.read.parquet(path)

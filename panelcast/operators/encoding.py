@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import global_rank
+from panelcast.session import checkpoint_dir
 
 ALPHABETICAL = "alphabetical"
 FREQUENCY = "frequency"
@@ -31,6 +32,7 @@ def fit_dictionary(df: DataFrame, column: str = "district", order: str = ALPHABE
     ``frequency`` orders by descending row count, ties by code points.
     Returns ``(column, code int, n_rows bigint)``, checkpointed.
     """
+    checkpoint_dir(df.sparkSession)
     counts = (
         df.where(F.col(column).isNotNull())
         .groupBy(column)

@@ -20,7 +20,7 @@ from panelcast.operators.stats import (
     target_profile,
 )
 from panelcast.plans.common import curated, raw_readings
-from panelcast.plans.features import EXPLORATORY_COLUMNS, FEATURE_TABLE_SQL, feature_set
+from panelcast.plans.features import EXPLORATORY_COLUMNS, FEATURE_TABLE_SQL, calendar_rows, feature_set
 
 TARGET = "pm2_5"
 DISTRICT_FEATURES = [c for c in EXPLORATORY_COLUMNS if c not in ("district_code", TARGET)]
@@ -45,11 +45,11 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return target_profile(feature_set(spark, data_dir).table, ["district", "hour"], TARGET)
+    return target_profile(calendar_rows(spark, data_dir), ["district", "hour"], TARGET)
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = feature_set(spark, data_dir).table
+    table = calendar_rows(spark, data_dir)
     return table.groupBy("district", "day_of_week", "is_weekend").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"), F.avg(TARGET).alias("mean_pm2_5")
     )
@@ -57,11 +57,11 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the persistence forecast (last reading's value) per split."""
-    return metrics_of(feature_set(spark, data_dir).table, TARGET, "lag_1", by=["split"])
+    return metrics_of(calendar_rows(spark, data_dir), TARGET, "lag_1", by=["split"])
 
 
 def regression_metrics_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics_of(feature_set(spark, data_dir).table, TARGET, "lag_1", by=["site_id", "split"])
+    return metrics_of(calendar_rows(spark, data_dir), TARGET, "lag_1", by=["site_id", "split"])
 
 
 def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,11 @@ def complete_rows(curated_rows: DataFrame) -> DataFrame:
     return lagged_complete(curated_rows).checkpoint()
 
 
+def calendar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete rows with calendar terms and split, for jobs that pass over them once; nothing is stored."""
+    return add_split(add_calendar(lagged_complete(curated(spark, data_dir))))
+
+
 def build_feature_set(spark: SparkSession, curated_rows: DataFrame, train_fraction: float = 0.7) -> FeatureSet:
     checkpoint_dir(spark)
     complete = complete_rows(curated_rows)
@@ -146,12 +151,12 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_encode_alphabetical(spark: SparkSession, data_dir: str) -> DataFrame:
-    complete = complete_rows(curated(spark, data_dir))
+    complete = lagged_complete(curated(spark, data_dir))
     return fit_dictionary(complete, "district", ALPHABETICAL).select("district", "code", "n_rows")
 
 
 def label_encode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    complete = complete_rows(curated(spark, data_dir))
+    complete = lagged_complete(curated(spark, data_dir))
     return fit_dictionary(complete, "district", FREQUENCY).select("district", "code", "n_rows")
 
 
@@ -166,7 +171,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete reading with its district's indicator; indicators that are 0 are left out of the map."""
-    complete = complete_rows(curated(spark, data_dir))
+    complete = lagged_complete(curated(spark, data_dir))
     return complete.select(*CURATED_COLUMNS, *LAG_COLUMNS, indicators(F.col("district")).alias("indicators"))
 
 

@@ -3,6 +3,7 @@
 import re
 
 from panelcast.plans.curation import chronological_split, count_series
+from panelcast.plans.exploration import hour_of_day_profile
 
 
 def _plan(df):
@@ -21,3 +22,8 @@ def test_counting_reads_only_the_needed_columns(spark, sf_small):
     plan = _plan(count_series(spark, sf_small))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all(set(s.split(",")) <= {"site_id:bigint", "district:string"} for s in schemas)
+
+
+def test_profiles_read_the_collection_directly(spark, sf_small):
+    plan = _plan(hour_of_day_profile(spark, sf_small))
+    assert "ReadSchema" in plan and "ExistingRDD" not in plan

@@ -23,6 +23,8 @@ FIT_DOCS = 3_000
 FIT_CHARS = 20_000
 #: Word parts the model keeps, by how clearly they tell the labels apart.
 MODEL_PARTS = 6_000
+#: Standard errors by which a part's share among toxic documents must differ from the rest.
+CERTAINTY = 2.0
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
 
@@ -84,7 +86,7 @@ def _telling_parts(texts: list[str], labels: np.ndarray) -> list[str]:
     counts = np.array([[seen[0][p], seen[1][p]] for p in names], float).reshape(-1, 2)
     share = (counts + 0.5) / (total + 1)
     sure = np.abs(np.log(share[:, 1] / share[:, 0])) / np.sqrt((1 / (counts + 0.5)).sum(axis=1))
-    return [names[i] for i in np.lexsort((names, -sure))[:MODEL_PARTS]]
+    return [names[i] for i in np.lexsort((names, -sure))[:MODEL_PARTS] if sure[i] >= CERTAINTY]
 
 
 def fit_model(texts: list[str], labels: list[int], toxic_share: float, steps: int = 400) -> ToxicityModel:

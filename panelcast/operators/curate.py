@@ -4,88 +4,62 @@ The winner is chosen by an aggregation, not a window, so partial aggregation on
 the map side collapses repeated deliveries before anything is shuffled: a key
 that holds a huge group of copies costs one row of shuffle per map task.
 
-The curated table on storage is partitioned by observation month. A merge
-rewrites only the months a batch touches (dynamic partition overwrite), and the
-merge result is checkpointed first so the job never overwrites files that its
-own plan is still reading.
+The curated table on storage is a log of versions. A merge only appends, and a
+reader picks each key's latest version. So a merge costs as much as its batch,
+nothing that is stored is ever replaced or deleted, and a run that is killed and
+repeated leaves the same table. ``compact_readings`` writes the current rows to a
+new folder once a log holds many outdated versions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from panelcast.session import checkpoint_dir, shuffle_partitions
 from panelcast.sources.schemas import CURATED_COLUMNS
 
 KEY = ["site_id", "ts"]
 VERSION = "collected_at"
-PARTITION = "obs_month"
 # Rows per written file (about a few hundred megabytes of readings).
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def latest_versions(parsed: DataFrame) -> DataFrame:
+def latest_versions(parsed: DataFrame, columns: Sequence[str] = CURATED_COLUMNS) -> DataFrame:
     """One row per (site_id, ts): the version with the latest ``collected_at``.
 
-    Ties on ``collected_at`` go to the greatest remaining row in column order, a
-    deterministic choice, so merging in any batch split or order, or twice,
-    yields the same rows.
+    ``columns`` are the ones returned; only they, the key and the version are read. Ties on
+    ``collected_at`` go to the greatest row in the order of the returned columns, a
+    deterministic choice, so merging in any batch split or order, or twice, yields the
+    same rows.
     """
-    rest = [c for c in CURATED_COLUMNS if c not in KEY and c != VERSION]
+    rest = [c for c in columns if c not in KEY and c != VERSION]
     winner = F.max(F.struct(F.col(VERSION), *[F.col(c) for c in rest])).alias("_w")
-    return parsed.groupBy(*KEY).agg(winner).select(
-        *KEY, *[F.col(f"_w.{c}").alias(c) for c in CURATED_COLUMNS if c not in KEY]
-    ).select(CURATED_COLUMNS)
+    return parsed.groupBy(*KEY).agg(winner).select([F.col(c) if c in KEY else F.col(f"_w.{c}").alias(c) for c in columns])
+
+
+def _append(rows: DataFrame, table_path: str) -> None:
+    rows.write.mode("append").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(table_path)
 
 
-def read_curated(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(CURATED_COLUMNS)
+def read_curated(spark: SparkSession, table_path: str, columns: Sequence[str] = CURATED_COLUMNS) -> DataFrame:
+    """The current row of every site and hour in the curated table."""
+    return latest_versions(spark.read.parquet(table_path), columns)
 
 
-def _table_exists(spark: SparkSession, table_path: str) -> bool:
-    try:
-        spark.read.parquet(table_path).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
+def merge_readings(batch: DataFrame, table_path: str) -> None:
+    """Merge parsed readings into the curated table at ``table_path``, which need not exist yet.
+
+    New keys are inserted and older versions superseded. Merging a batch again, also
+    after a merge that died half-way, changes nothing that ``read_curated`` returns.
+    """
+    _append(latest_versions(batch), table_path)
 
 
-def merge_readings(
-    spark: SparkSession,
-    batch: DataFrame,
-    table_path: str,
-    files_per_partition: int | None = None,
-) -> None:
-    """Merge parsed readings into the curated table at ``table_path``.
+def compact_readings(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the current rows of ``table_path`` to the new folder ``new_path``, without outdated versions.
 
-    New keys are inserted and older versions replaced; rows equal in every
-    column count once, so re-running a batch changes nothing. Only the months
-    the batch touches are read and rewritten.
+    Jobs go on with the new folder once this has returned. The old one stays as it is.
     """
-    checkpoint_dir(spark)
-    incoming = latest_versions(batch).withColumn(PARTITION, F.trunc(F.col("ts"), "month"))
-    if _table_exists(spark, table_path):
-        # A list of months is bounded by the calendar, and as literals it prunes the scan.
-        months = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
-        current = spark.read.parquet(table_path).where(F.col(PARTITION).isin(months))
-        merged = latest_versions(
-            current.select(CURATED_COLUMNS).unionByName(incoming.select(CURATED_COLUMNS))
-        ).withColumn(PARTITION, F.trunc(F.col("ts"), "month"))
-    else:
-        merged = incoming
-    merged = merged.checkpoint()
-    # Each month is spread over up to ``n_files`` writers by a site hash, and files are
-    # capped in rows, so a month of a very large collection never lands in one task.
-    n_files = files_per_partition or shuffle_partitions(spark)
-    (
-        merged.repartition(F.col(PARTITION), F.pmod(F.xxhash64("site_id"), F.lit(n_files)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .partitionBy(PARTITION)
-        .parquet(table_path)
-    )
+    read_curated(spark, table_path).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(new_path)

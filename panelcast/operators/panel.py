@@ -22,7 +22,7 @@ TARGET = "pm2_5"
 LAGS = (1, 6, 24)
 
 
-def series_window(key: str = SITE, order: str = TIME):
+def series_window(key: str = SITE, order: str | Sequence[str] = TIME):
     return Window.partitionBy(key).orderBy(order)
 
 
@@ -31,7 +31,7 @@ def add_lags(
     lags: Sequence[int] = LAGS,
     target: str = TARGET,
     key: str = SITE,
-    order: str = TIME,
+    order: str | Sequence[str] = TIME,
 ) -> DataFrame:
     """``lag_k``: the target ``k`` rows earlier in the same series (rows, not hours)."""
     w = series_window(key, order)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.timeparts import calendar_columns, cyclical_columns
-from panelcast.operators.curate import merge_readings, read_curated
+from panelcast.operators.curate import KEY, merge_readings, read_curated
 from panelcast.operators.panel import (
     LAGS,
     add_lags,
@@ -36,6 +36,8 @@ from panelcast.plans.ingest import PARSED_READINGS_SQL
 from panelcast.session import new_run_dir
 from panelcast.sources.schemas import CURATED_COLUMNS, MEASURES
 
+# What the reports on the target itself need of a reading.
+PANEL_COLUMNS = ["site_id", "ts", "district", "pm2_5"]
 LAG_COLUMNS = [f"lag_{k}" for k in LAGS]
 # District used by the single-district extract when no other is given.
 EXAMPLE_DISTRICT = "Port Velmorra"
@@ -44,7 +46,7 @@ EXAMPLE_DISTRICT = "Port Velmorra"
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the parsed collection into a fresh curated table and return that table."""
     table = f"{new_run_dir(spark, 'curated')}/curated"
-    merge_readings(spark, parsed(spark, data_dir), table)
+    merge_readings(parsed(spark, data_dir), table)
     return read_curated(spark, table)
 
 
@@ -74,7 +76,7 @@ def distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_sizes(curated(spark, data_dir))
+    return series_sizes(curated(spark, data_dir, columns=KEY))
 
 
 def series_filter(spark: SparkSession, data_dir: str, district: str = EXAMPLE_DISTRICT) -> DataFrame:
@@ -83,7 +85,7 @@ def series_filter(spark: SparkSession, data_dir: str, district: str = EXAMPLE_DI
 
 
 def panel_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sort_panel(curated(spark, data_dir)).select("site_id", "ts", "district", "pm2_5")
+    return sort_panel(curated(spark, data_dir, columns=PANEL_COLUMNS))
 
 
 def daily_district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def daily_district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The daily digest of the curated collection. Means and peaks use the valid
     (non-null, non-NaN) PM2.5 values only; a null district is left out.
     """
-    rows = curated(spark, data_dir).where(F.col("district").isNotNull())
+    rows = curated(spark, data_dir, columns=PANEL_COLUMNS).where(F.col("district").isNotNull())
     valid = F.when(~F.isnan("pm2_5"), F.col("pm2_5"))
     return rows.groupBy("district", F.to_date("ts").alias("obs_date")).agg(
         F.count_distinct("site_id").cast("long").alias("n_sites"),
@@ -109,24 +111,24 @@ def hourly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_gaps(curated(spark, data_dir))
+    return hourly_gaps(curated(spark, data_dir, columns=KEY))
 
 
 def lag_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lag_reach(curated(spark, data_dir))
+    return lag_reach(curated(spark, data_dir, columns=KEY))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_lags(curated(spark, data_dir)).select("site_id", "ts", "pm2_5", *LAG_COLUMNS)
+    return add_lags(curated(spark, data_dir, columns=[*KEY, "pm2_5"]))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cal = calendar_columns("ts")
-    return curated(spark, data_dir).select("site_id", "ts", *[c.alias(n) for n, c in cal.items()])
+    return curated(spark, data_dir, columns=KEY).select("site_id", "ts", *[c.alias(n) for n, c in cal.items()])
 
 
 def cyclical_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    with_cal = curated(spark, data_dir).withColumns(calendar_columns("ts"))
+    with_cal = curated(spark, data_dir, columns=KEY).withColumns(calendar_columns("ts"))
     return with_cal.select("site_id", "ts", *[c.alias(n) for n, c in cyclical_columns().items()])
 
 
@@ -159,15 +161,24 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements stating what the jobs above return.
-_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in ["district", *MEASURES, "aqi"])
-CURATED_SQL = (
-    f"SELECT {', '.join(CURATED_COLUMNS)} FROM (SELECT *, row_number() OVER "
-    f"(PARTITION BY site_id, ts ORDER BY collected_at DESC, {_DESC}) AS rn FROM ({PARSED_READINGS_SQL})) WHERE rn = 1"
-)
-LAGGED_SQL = (
-    "SELECT *, lag(pm2_5, 1) OVER w AS lag_1, lag(pm2_5, 6) OVER w AS lag_6, lag(pm2_5, 24) OVER w AS lag_24 "
-    f"FROM ({CURATED_SQL}) WINDOW w AS (PARTITION BY site_id ORDER BY ts)"
-)
+def curated_sql(*values: str) -> str:
+    """Curated rows with these columns beside the key; of versions fetched together the greatest wins."""
+    order = ", ".join(["collected_at DESC", *[f"{c} DESC NULLS LAST" for c in values if c != "collected_at"]])
+    return (
+        f"SELECT {', '.join([*KEY, *values])} FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY site_id, ts ORDER BY {order}) AS rn FROM ({PARSED_READINGS_SQL})) WHERE rn = 1"
+    )
+
+
+def _lagged_sql(rows: str) -> str:
+    return (
+        "SELECT *, lag(pm2_5, 1) OVER w AS lag_1, lag(pm2_5, 6) OVER w AS lag_6, lag(pm2_5, 24) OVER w AS lag_24 "
+        f"FROM ({rows}) WINDOW w AS (PARTITION BY site_id ORDER BY ts)"
+    )
+
+
+CURATED_SQL = curated_sql("district", *MEASURES, "aqi", "collected_at")
+LAGGED_SQL = _lagged_sql(CURATED_SQL)
 _PRESENT = " AND ".join(
     [f"{c} IS NOT NULL" for c in [*CURATED_COLUMNS, *LAG_COLUMNS]]
     + [f"NOT isnan({c})" for c in [*MEASURES, *LAG_COLUMNS]]
@@ -205,9 +216,9 @@ DAILY_DISTRICT_SUMMARY_SQL = (
     "SELECT district, CAST(ts AS DATE) AS obs_date, count(DISTINCT site_id) AS n_sites, count(*) AS n_rows, "
     "count(pm2_5) FILTER (WHERE NOT isnan(pm2_5)) AS n_valid_pm2_5, "
     "avg(pm2_5) FILTER (WHERE NOT isnan(pm2_5)) AS mean_pm2_5, max(pm2_5) FILTER (WHERE NOT isnan(pm2_5)) AS max_pm2_5 "
-    f"FROM ({CURATED_SQL}) WHERE district IS NOT NULL GROUP BY district, CAST(ts AS DATE)"
+    f"FROM ({curated_sql('district', 'pm2_5')}) WHERE district IS NOT NULL GROUP BY district, CAST(ts AS DATE)"
 )
-PANEL_SORT_SQL = f"SELECT site_id, ts, district, pm2_5 FROM ({CURATED_SQL}) ORDER BY site_id, ts"
+PANEL_SORT_SQL = f"{curated_sql('district', 'pm2_5')} ORDER BY site_id, ts"
 HOURLY_GAP_SQL = (
     "SELECT site_id, count(*) AS n_rows, date_diff('hour', min(ts), max(ts)) + 1 AS expected_hours, "
     "date_diff('hour', min(ts), max(ts)) + 1 - count(*) AS n_missing_hours, "
@@ -226,7 +237,7 @@ LAG_GAP_AUDIT_SQL = (
     + ", ".join(f"lag(ts, {k}) OVER (PARTITION BY site_id ORDER BY ts) AS p{k}" for k in LAGS)
     + f" FROM ({CURATED_SQL})) GROUP BY site_id"
 )
-LAG_FEATURES_SQL = f"SELECT site_id, ts, pm2_5, lag_1, lag_6, lag_24 FROM ({LAGGED_SQL})"
+LAG_FEATURES_SQL = _lagged_sql(curated_sql("pm2_5"))
 CALENDAR_SQL = (
     "SELECT site_id, ts, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week, "
     "CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend, CAST(hour(ts) AS INTEGER) AS hour "

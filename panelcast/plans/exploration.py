@@ -71,7 +71,7 @@ def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_target_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_quantiles(curated(spark, data_dir), "district", TARGET)
+    return approx_quantiles(curated(spark, data_dir, columns=["site_id", "ts", "district", TARGET]), "district", TARGET)
 
 
 # DuckDB statements stating what the jobs above return.

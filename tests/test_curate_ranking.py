@@ -3,7 +3,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelcast.operators.curate import latest_versions, merge_readings, read_curated
+from panelcast.operators.curate import compact_readings, latest_versions, merge_readings, read_curated
 from panelcast.operators.ranking import running_sums
 from panelcast.session import new_run_dir
 from panelcast.sources.schemas import MEASURES, PARSED_COLUMNS
@@ -37,9 +37,12 @@ def test_merge_in_batches_in_any_order_or_twice_is_the_same(spark):
     whole = latest_versions(_parsed(spark, ROWS))
     path = f"{new_run_dir(spark, 'merge-test')}/curated"
     for batch in (ROWS[4:], ROWS[2:3], ROWS[:2], ROWS[2:3], ROWS[3:4], ROWS[4:]):
-        merge_readings(spark, _parsed(spark, batch), path)
+        merge_readings(_parsed(spark, batch), path)
     merged = read_curated(spark, path)
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+    compact_readings(spark, path, f"{path}-compact")
+    assert spark.read.parquet(f"{path}-compact").exceptAll(whole).count() == 0
+    assert spark.read.parquet(f"{path}-compact").count() == whole.count() < spark.read.parquet(path).count()
 
 
 def test_running_sums_match_a_sequential_cumsum(spark):

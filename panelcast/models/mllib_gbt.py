@@ -21,21 +21,18 @@ from panelcast.models.binning import MAX_BINS
 from panelcast.models.boosting import BoosterSpec
 
 
-def gbt_pipeline(
-    spec: BoosterSpec,
-    numeric: list[str],
-    label: str,
-    category: str | None = None,
-    n_categories: int | None = None,
-) -> Pipeline:
-    stages = []
-    inputs = list(numeric)
-    if category:
-        stages.append(
-            OneHotEncoder(inputCols=[category], outputCols=["_onehot"], dropLast=False, handleInvalid="keep")
-        )
-        inputs.append("_onehot")
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="error"))
+def feature_stages(numeric: list[str], category: str | None = None, drop_last: bool = False) -> list:
+    """Stages that assemble ``_features`` from the numeric columns and the category's indicators."""
+    if not category:
+        return [VectorAssembler(inputCols=numeric, outputCol="_features", handleInvalid="error")]
+    one_hot = OneHotEncoder(
+        inputCols=[category], outputCols=["_onehot"], dropLast=drop_last, handleInvalid="error" if drop_last else "keep"
+    )
+    return [one_hot, VectorAssembler(inputCols=[*numeric, "_onehot"], outputCol="_features", handleInvalid="error")]
+
+
+def gbt_pipeline(spec: BoosterSpec, numeric: list[str], label: str, category: str | None = None) -> Pipeline:
+    stages = feature_stages(numeric, category)
     stages.append(
         GBTRegressor(
             labelCol=label,

@@ -131,9 +131,9 @@ def write_feature_table(features: FeatureSet, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/rows")
 
 
-def feature_set(spark: SparkSession, data_dir: str, write_to: str | None = None) -> FeatureSet:
-    """Feature set of the collection in ``data_dir``; written and re-read when a path is given."""
-    fs = build_feature_set(spark, curated(spark, data_dir))
+def stored_feature_set(curated_rows: DataFrame, write_to: str | None = None) -> FeatureSet:
+    """Feature set of curated readings; written and re-read when a path is given."""
+    fs = build_feature_set(curated_rows.sparkSession, curated_rows)
     if write_to:
         fs.table = write_feature_table(fs, write_to)
     else:
@@ -141,6 +141,11 @@ def feature_set(spark: SparkSession, data_dir: str, write_to: str | None = None)
     return fs
 
 
+def feature_set(spark: SparkSession, data_dir: str, write_to: str | None = None) -> FeatureSet:
+    """Feature set of the collection in ``data_dir``."""
+    return stored_feature_set(curated(spark, data_dir), write_to)
+
+
 def with_frequency_code(fs: FeatureSet, name: str = "district_freq_code") -> DataFrame:
     return encode(fs.table, fs.frequency, "district", name)
 

@@ -59,7 +59,10 @@ class TrainingSet:
 
 
 def training_set(spark: SparkSession, data_dir: str, write_to: str | None = None) -> TrainingSet:
-    fs = feature_set(spark, data_dir, write_to=write_to)
+    return coded_training_set(feature_set(spark, data_dir, write_to=write_to))
+
+
+def coded_training_set(fs: FeatureSet) -> TrainingSet:
     rows = with_frequency_code(fs, FREQ_COLUMN).checkpoint()
     values = [r["district"] for r in fs.alphabetical.orderBy("code").select("district").collect()]
     return TrainingSet(fs, rows, indicator_names(values))

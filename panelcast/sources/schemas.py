@@ -114,3 +114,22 @@ CSV_HEADER_TO_CANONICAL = {
     "AQI (Index/Level)": "aqi",
     "collected_at": "collected_at",
 }
+
+# The same for the second header dialect of such files.
+SECOND_CSV_HEADER_TO_CANONICAL = {
+    "District": "district",
+    "Date(D_M_YYYY)": "date_text",
+    "Time(Hour_of_a_day)": "time_text",
+    "Temperature(Celsius)": "temperature",
+    "Humidity(Percentage)": "humidity",
+    "WindSpeed(KM/H)": "wind_speed",
+    "Precipitation(Millimeters)": "precipitation",
+    "AtmosphericPressure(Millibars)": "pressure",
+    "PM10(ug/m3)": "pm10",
+    "NO2(ug/m3)": "no2",
+    "SO2(ug/m3)": "so2",
+    "CO(ug/m3)": "co",
+    "O3(ug/m3)": "o3",
+    "PM2_5(ug/m3)": "pm2_5",
+    "AQI(Index/Level)": "aqi",
+}

@@ -15,8 +15,12 @@ from panelcast.sources.schemas import (
     MODEL_SPECS_SCHEMA,
     RAW_FEED_SCHEMA,
     RAW_READINGS_SCHEMA,
+    SECOND_CSV_HEADER_TO_CANONICAL,
 )
 
+# Every known CSV header name; the dialects share no name for different columns.
+CSV_NAMES = CSV_HEADER_TO_CANONICAL | SECOND_CSV_HEADER_TO_CANONICAL
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -39,12 +43,12 @@ def read_model_specs(spark: SparkSession, path: str) -> DataFrame:
 def csv_schema(header: list[str]) -> T.StructType:
     """Types of delivered CSV columns, in the order of their header; unknown columns are text."""
     canonical = {f.name: f.dataType for f in RAW_READINGS_SCHEMA.fields}
-    kinds = {name: canonical[own] for name, own in CSV_HEADER_TO_CANONICAL.items()}
+    kinds = {name: canonical[own] for name, own in CSV_NAMES.items()}
     return T.StructType([T.StructField(name, kinds.get(name, T.StringType()), True) for name in header])
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV files of the first provider, typed and renamed to canonical names.
+    """Headered CSV files of either dialect, typed and renamed to canonical names.
 
     Columns are found by header name, in any order; those that the files lack (such as
     ``site_id`` or ``collected_at``) are null. Day and hour stay text; parsing them is the
@@ -62,7 +66,7 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-    renamed = raw.withColumnsRenamed(CSV_HEADER_TO_CANONICAL)
+    renamed = raw.withColumnsRenamed(CSV_NAMES)
     return renamed.select(
         [
             F.col(f.name) if f.name in renamed.columns else F.lit(None).cast(f.dataType).alias(f.name)

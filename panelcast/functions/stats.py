@@ -16,32 +16,6 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def is_varying(x: Column | str) -> Column:
-    """True when the column is finite everywhere and not constant (min < max)."""
-    x = _c(x)
-    return (F.min(x) > F.lit(-INF)) & (F.max(x) < F.lit(INF)) & (F.min(x) < F.max(x))
-
-
-def pearson(x: Column | str, y: Column | str) -> Column:
-    """Pearson correlation, null for constant or infinite columns and under two rows.
-
-    ``corr`` itself divides by a zero deviation for a constant column, and a
-    deviation computed from a constant column can carry floating-point residue,
-    so the min/max test decides constancy and ``try_divide`` guards the rest.
-    The result is clamped to [-1, 1].
-    """
-    x, y = _c(x).cast("double"), _c(y).cast("double")
-    raw = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
-    return F.when((F.count(F.lit(1)) >= 2) & is_varying(x) & is_varying(y), clamped)
-
-
-def self_correlation(x: Column | str) -> Column:
-    """Correlation of a column with itself: 1, or null where ``pearson`` is null."""
-    x = _c(x).cast("double")
-    return F.when((F.count(F.lit(1)) >= 2) & is_varying(x), F.lit(1.0))
-
-
 def regression_metric_columns(label: Column | str, prediction: Column | str) -> list[Column]:
     """n_rows, mae, mse, rmse and r2 of a prediction against a label.
 

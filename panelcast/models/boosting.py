@@ -1,19 +1,17 @@
 """Distributed histogram gradient boosting with three tree-growth rules.
 
 Training rows are binned once and persisted. Each pass over them is one Spark
-job: every row computes, as SQL expressions, its current prediction
-(the start value plus all finished trees) and the open leaf it falls in, then
-emits one (model, leaf, feature, bin, residual) record per feature, and the
-records are summed per (model, leaf, feature, bin) with partial aggregation.
-Only these histograms reach the driver, and their size is bounded by
+job: a task finds each row's residual and the open leaf it falls in with numpy, and
+sums residuals per (model, leaf, feature, bin); Spark adds these small histograms.
+Only the sums reach the driver, and their size is bounded by
 models x open leaves x (features x bins + categories), never by the row count.
-No per-row state is kept between passes, so plans stay short, nothing needs to
-be checkpointed between trees, and a lost executor only recomputes its share.
+Every few trees the predictions so far are stored with the rows, so that the cost of
+a pass does not grow with the number of finished trees.
 
 Growth rules (squared loss, residual = label - prediction):
 
-* ``leafwise``  split the leaf with the largest gain first; without a leaf cap
-                that can bind, every open leaf with positive gain is split, which
+* ``leafwise``  split the leaf with the largest gain first; as only the depth is
+                limited, every open leaf with positive gain is split, which
                 yields the same tree in fewer passes
 * ``depthwise`` every node of a level takes its own best split
 * ``oblivious`` one (feature, threshold) per level for all its nodes, chosen by
@@ -30,20 +28,23 @@ sums (a row of category j is on the right side of indicator j's split).
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.models.binning import add_bins, quantile_edges
-from panelcast.models.histogram_task import partial_histograms
+from panelcast.models.histogram_task import partial_histograms, stored_predictions
 from panelcast.operators.stats import double_literal, quote
+from panelcast.session import checkpoint_dir
 
 LEAFWISE, DEPTHWISE, OBLIVIOUS = "leafwise", "depthwise", "oblivious"
 KINDS = (LEAFWISE, DEPTHWISE, OBLIVIOUS)
+#: Finished trees after which the rows' stored predictions are renewed.
+STORE_EVERY = 10
 
 
 @dataclass
@@ -56,7 +57,6 @@ class BoosterSpec:
     seed: int = 42
     l2: float = 0.0
     min_rows_per_leaf: int = 1
-    max_leaves: int | None = None
 
     @classmethod
     def from_row(cls, row) -> BoosterSpec:
@@ -204,28 +204,22 @@ class _Grower:
             raise ValueError(f"unknown booster kind {spec.kind!r}")
         self.index, self.spec, self.layout = index, spec, layout
         self.model = BoostedTrees(spec, layout, base, [])
+        self.n_stored = 0
         self._new_tree()
 
     @property
     def active(self) -> bool:
         return len(self.model.trees) < self.spec.n_trees
 
+    @property
+    def recent_trees(self) -> list[dict[int, dict]]:
+        """Finished trees that the predictions stored with the rows do not hold yet."""
+        return self.model.trees[self.n_stored :]
+
     def _new_tree(self):
         self.tree: dict[int, dict] = {0: {"depth": 0}}
         self.open = [0]
 
-    def node_sql(self) -> str:
-        """SQL giving, per binned row, its open leaf in the current tree, else -1."""
-
-        def walk(nid):
-            node = self.tree[nid]
-            if "f" in node:
-                test = self.model._test(node, on_bins=True)
-                return f"(CASE WHEN {test} THEN {walk(2 * nid + 1)} ELSE {walk(2 * nid + 2)} END)"
-            return str(nid) if nid in self.open else "-1"
-
-        return walk(0)
-
     def _leaf(self, nid: int, depth: int, g: float, n: float):
         d = n + self.spec.l2
         self.tree[nid] = {"v": self.spec.learning_rate * g / d if d > 0 else 0.0, "depth": depth, "g": g, "n": n}
@@ -277,19 +271,11 @@ class _Grower:
                 best = _best(cands)
                 if best is not None:
                     found[nid] = (best, cands)
-            cap = spec.max_leaves
-            leaves = sum(1 for v in self.tree.values() if "v" in v)
-            one_at_a_time = spec.kind == LEAFWISE and cap is not None and 2**spec.max_depth > cap
             order = sorted(found, key=lambda k: (-found[k][0][0], k))
-            if one_at_a_time:
-                order = order[:1] if leaves < cap else []
             for nid in order:
                 (_, f, b), cands = found[nid]
                 _, _, gl, nl, gr, nr = cands[f]
                 children += self._split(nid, f, b, gl[b], nl[b], gr[b], nr[b])
-            if one_at_a_time and order:
-                # Unsplit candidates stay open: their gains are compared again next pass.
-                children += [nid for nid in can_grow if nid not in order]
         floor = 1 if spec.kind == OBLIVIOUS else 2 * max(spec.min_rows_per_leaf, 1)
         self.open = [
             c for c in children
@@ -342,7 +328,7 @@ def _histograms(
 ) -> dict:
     """One pass: {model index: {node: _Hist}} for the open leaves of every active model.
 
-    Each task evaluates the finished trees and the growing tree on its rows with
+    Each task evaluates the latest finished trees and the growing tree on its rows with
     numpy and sums residuals per (leaf, feature, bin); Spark then adds the small
     per-task histograms with a partial aggregation.
     """
@@ -354,7 +340,7 @@ def _histograms(
         {
             "index": g.index,
             "base": g.model.base,
-            "trees": [_tree_arrays(t) for t in g.model.trees],
+            "trees": [_tree_arrays(t) for t in g.recent_trees],
             "current": _tree_arrays(g.tree, set(g.open)),
             "open": list(g.open),
         }
@@ -408,6 +394,22 @@ def prepare_training_rows(
     return binned.select(*cols).repartition(n_parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _store_predictions(binned: DataFrame, growers: list[_Grower], layout: FeatureLayout) -> DataFrame:
+    """The training rows with the predictions of all finished trees, so that later passes skip these trees."""
+    active = [g for g in growers if g.active]
+    states = [{"index": g.index, "base": g.model.base, "trees": [_tree_arrays(t) for t in g.recent_trees]} for g in active]
+    schema = T.StructType(
+        [f for f in binned.schema.fields if not f.name.startswith("_p")]
+        + [T.StructField(f"_p{g.index}", T.DoubleType()) for g in active]
+    )
+    task = stored_predictions(states, len(layout.numeric), bool(layout.category))
+    # The checkpoint ends the lineage, which would otherwise grow with the number of trees.
+    renewed = binned.mapInArrow(task, schema).checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
+    for g in active:
+        g.n_stored = len(g.model.trees)
+    return renewed
+
+
 def make_layout(
     train: DataFrame,
     numeric: list[str],
@@ -427,12 +429,16 @@ def fit_boosters(
     train: DataFrame, label: str, layout: FeatureLayout, specs: list[BoosterSpec]
 ) -> list[BoostedTrees]:
     """Train several boosters on the same rows, sharing every histogram pass."""
+    checkpoint_dir(train.sparkSession)
     binned = prepare_training_rows(train, label, layout)
     try:
         stats = binned.agg(F.avg("label").alias("mean"), F.count(F.lit(1)).alias("n")).first()
         base = float(stats["mean"]) if stats["n"] else 0.0
         growers = [_Grower(i, s, layout, base) for i, s in enumerate(specs)]
         while any(g.active for g in growers):
+            if any(g.active and len(g.recent_trees) >= STORE_EVERY for g in growers):
+                before, binned = binned, _store_predictions(binned, growers, layout)
+                before.unpersist()
             hists = _histograms(binned, growers, len(layout.numeric), bool(layout.category))
             for g in growers:
                 if g.active:
@@ -456,8 +462,3 @@ def save_model(spark: SparkSession, model: BoostedTrees, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> BoostedTrees:
     text = spark.read.text(f"{path}/model").first()[0]
     return BoostedTrees.from_json(text)
-
-
-def is_finite_model(model: BoostedTrees) -> bool:
-    vals = [model.base] + [n["v"] for t in model.trees for n in t.values() if "v" in n]
-    return all(math.isfinite(v) for v in vals)

@@ -44,6 +44,44 @@ def leaf_positions(arrs: dict[str, np.ndarray], bins: np.ndarray, cats: np.ndarr
     return pos
 
 
+def _bins_and_categories(batch, n_num: int, has_cat: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    names = batch.schema.names
+    bins = np.empty((batch.num_rows, n_num), np.int64, order="F")
+    for i in range(n_num):
+        bins[:, i] = batch.column(names.index(f"_b{i}")).to_numpy(zero_copy_only=False)
+    if not has_cat:
+        return bins, None
+    return bins, batch.column(names.index("_cat")).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _predictions(state, batch, bins: np.ndarray, cats: np.ndarray | None) -> np.ndarray:
+    """A model's predictions so far: those stored with the rows, and the trees finished since."""
+    stored = f"_p{state['index']}"
+    if stored in batch.schema.names:
+        pred = batch.column(batch.schema.names.index(stored)).to_numpy(zero_copy_only=False).copy()
+    else:
+        pred = np.full(batch.num_rows, state["base"])
+    for arrs in state["trees"]:
+        pred += arrs["value"][leaf_positions(arrs, bins, cats)]
+    return pred
+
+
+def stored_predictions(states, n_num: int, has_cat: bool):
+    """Per-partition function that stores every model's predictions so far with the rows."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            bins, cats = _bins_and_categories(batch, n_num, has_cat)
+            kept = [n for n in batch.schema.names if not n.startswith("_p")]
+            columns = [batch.column(batch.schema.names.index(n)) for n in kept]
+            columns += [pa.array(_predictions(st, batch, bins, cats)) for st in states]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, *[f"_p{st['index']}" for st in states]])
+
+    return run
+
+
 def partial_histograms(states, n_num: int, sizes: list[int], n_cat: int):
     """Per-partition histogram function for ``mapInArrow`` (numpy inside the task)."""
     import pandas as pd
@@ -60,17 +98,9 @@ def partial_histograms(states, n_num: int, sizes: list[int], n_cat: int):
                 continue
             names = batch.schema.names
             label = batch.column(names.index("label")).to_numpy(zero_copy_only=False).astype(np.float64)
-            bins = np.empty((batch.num_rows, n_num), np.int64, order="F")
-            for i in range(n_num):
-                bins[:, i] = batch.column(names.index(f"_b{i}")).to_numpy(zero_copy_only=False)
-            cats = None
-            if n_cat:
-                cats = batch.column(names.index("_cat")).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+            bins, cats = _bins_and_categories(batch, n_num, n_cat > 0)
             for st in states:
-                pred = np.full(len(label), st["base"])
-                for arrs in st["trees"]:
-                    pred += arrs["value"][leaf_positions(arrs, bins, cats)]
-                res = label - pred
+                res = label - _predictions(st, batch, bins, cats)
                 leaf = st["current"]["leaf_id"][leaf_positions(st["current"], bins, cats)]
                 open_ids = st["open"]
                 slot_of = np.full(max(open_ids) + 1, -1, np.int64)

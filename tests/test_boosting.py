@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.models import boosting
 from panelcast.models.binning import add_bins, quantile_edges
 from panelcast.models.boosting import BoosterSpec, fit_booster, fit_boosters, load_model, make_layout, save_model
 from panelcast.models.splits import exact_best_splits
@@ -84,6 +85,18 @@ def test_training_error_never_rises(spark):
     assert all(b <= a + 1e-9 for a, b in zip(errs, errs[1:]))
 
 
+def test_stored_predictions_do_not_change_the_trees(spark, monkeypatch):
+    df = _planted(spark, 800, 3)
+    layout = make_layout(df, ["x1", "x2"], category="cat", category_names=["c_a", "c_b", "c_c"])
+    specs = [BoosterSpec("a", "leafwise", n_trees=7, min_rows_per_leaf=5), BoosterSpec("b", "oblivious", n_trees=4, l2=3.0)]
+    found = []
+    for every in (2, 100):
+        monkeypatch.setattr(boosting, "STORE_EVERY", every)
+        pdf = [m.transform(df, "p").select("p").toPandas().p for m in fit_boosters(df, "y", layout, specs)]
+        found.append(np.concatenate(pdf))
+    assert np.allclose(*found, rtol=1e-12)
+
+
 def test_oblivious_trees_share_one_test_per_level(spark):
     df = _planted(spark, 800, 9)
     model = fit_booster(df, "y", make_layout(df, ["x1", "x2"]), BoosterSpec("o", "oblivious", n_trees=3, l2=3.0))

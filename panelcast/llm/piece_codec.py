@@ -1,9 +1,10 @@
 """Encode and decode documents with a SentencePiece model, segmenting each distinct word once.
 
 No piece of the supported models crosses from a word into the marker of the next one, so a
-text splits at its word markers into chunks that are segmented independently. A task keeps a
-table of the distinct chunks it has met with their ids; a document's ids are looked up
-chunk by chunk, in order.
+text splits at its word markers into chunks that are segmented independently. Documents
+are turned into positions in the list of distinct chunks of their block. The lists of all
+blocks meet by chunk, where each chunk is segmented once for the whole corpus, and the ids
+go back to the blocks, where every position takes its ids.
 """
 
 from __future__ import annotations
@@ -11,34 +12,22 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import read_table, tokenizer_file
 
 MARKER = "▁"
-#: Distinct chunks that a task holds at once; beyond it the table starts afresh.
-TABLE_SIZE = 150_000
+#: Characters of text after which a block of documents is closed; bounds what a task holds.
+BLOCK_CHARS = 24_000_000
 _CHUNKS = re.compile(" +[^ ]*|[^ ]+")
 
 
-class ChunkTable(dict):
-    """Chunk (leading blanks and a word) -> its ids, filled on first use."""
-
-    def __init__(self, model):
-        self.model = model
-        self.lone_marker = model.piece_to_id(MARKER)
-
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
-        # The model puts one marker before any text, which stands for the chunk's first blank.
-        ids = tuple(self.model.encode(chunk[1:])) if len(chunk) > 1 else (self.lone_marker,)
-        self[chunk] = ids
-        return ids
-
-
 def crosses_markers(model) -> bool:
     """Whether some piece joins the end of one word with the marker of the next."""
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
@@ -55,38 +44,132 @@ def load_model(path: str):
     return model
 
 
-def encode_text(table: ChunkTable, text: str) -> list[int]:
-    """The ids of ``text`` as the library gives them, without an end id."""
-    if not text:
-        return []
-    if len(table) > TABLE_SIZE:
-        table.clear()
-    ids: list[int] = []
-    for chunk in _CHUNKS.findall(" " + text.replace(MARKER, " ")):
-        ids += table[chunk]
-    return ids
+def split_chunks(text: str | None) -> list[str]:
+    """The words of a text, each with the blanks before it; the model puts one blank before any text."""
+    return _CHUNKS.findall(" " + text.replace(MARKER, " ")) if text else []
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (with the end id) of each row of ``docs``.
+def segment_chunks(model, chunks: list[str]) -> list[list[int]]:
+    """The ids of each chunk."""
+    # The marker that the model adds stands for the chunk's first blank; a lone blank is that marker only.
+    ids = model.encode([c[1:] for c in chunks], num_threads=1)
+    return [found or [model.piece_to_id(MARKER)] for found in ids]
 
-    Null and empty texts have only the end id. Repeated rows are encoded alike. Other
-    columns are ignored. The model file must be readable at the same path on every executor.
+
+class ChunkCodes(dict):
+    """Chunk -> its place among the distinct chunks met so far."""
+
+    def __missing__(self, chunk: str) -> int:
+        code = self[chunk] = len(self)
+        return code
+
+
+def _cut_blocks(block_chars: int):
+    """Documents as ``codes`` into the chunk list of their ``block``, which the block's first row carries.
+
+    A block's name depends on its chunks. Should a repeated task read its rows in another order,
+    its codes find no list and the job fails, instead of taking the ids of other words.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, blocks = TaskContext.get().partitionId(), 0
+        known, doc_ids, codes, chars = ChunkCodes(), [], [], 0
+
+        def closed() -> pa.RecordBatch:
+            name = hashlib.blake2b(" ".join([f"{task}:{blocks}", *known]).encode(), digest_size=8).digest()
+            columns = [
+                pa.repeat(int.from_bytes(name, signed=True), len(codes)),
+                pa.concat_arrays(doc_ids),
+                pa.array(codes, pa.binary()),
+                pa.array([list(known), *[None] * (len(codes) - 1)], pa.list_(pa.string())),
+            ]
+            return pa.RecordBatch.from_arrays(columns, names=["block", "doc_id", "codes", "chunks"])
+
+        for batch in batches:
+            for at, text in enumerate(batch["text"]):
+                text = text.as_py() or ""
+                chunks = split_chunks(text)
+                doc_ids.append(batch["doc_id"].slice(at, 1))
+                codes.append(np.fromiter(map(known.__getitem__, chunks), np.uint32, len(chunks)).tobytes())
+                chars += len(text)
+                if chars >= block_chars:
+                    yield closed()
+                    known, doc_ids, codes, chars, blocks = ChunkCodes(), [], [], 0, blocks + 1
+        if codes:
+            yield closed()
+
+    return run
+
+
+def _list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each distinct chunk of a block."""
+    for batch in batches:
+        for block, chunks in zip(batch["block"], batch["chunks"], strict=True):
+            if chunks.is_valid and len(chunks):
+                columns = [pa.repeat(block, len(chunks)), pa.array(np.arange(len(chunks), dtype=np.int32)), chunks.values]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "code", "chunk"])
+
+
+def _segment(model_path: str):
+    """Segment rows sorted by chunk: equal chunks follow each other and are segmented together."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
-        table = ChunkTable(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [encode_text(table, t.as_py() or "") + [model.eos_id()] for t in part["text"]]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"]
-                )
+            distinct = batch["chunk"].dictionary_encode()
+            ids = pa.array(segment_chunks(model, distinct.dictionary.to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [batch["block"], batch["code"], ids.take(distinct.indices)], names=["block", "code", "ids"]
+            )
+
+    return run
+
+
+def _with_ids(
+    docs: DataFrame,
+    model_path: str,
+    finish: Callable[[object, np.ndarray], tuple],
+    result: pa.Schema,
+    block_chars: int = BLOCK_CHARS,
+) -> DataFrame:
+    """``doc_id`` and what ``finish`` makes of the model and the document's ids, end id included."""
+
+    def join_ids(documents: pa.Table, pieces: pa.Table) -> pa.Table:
+        model = load_model(model_path)
+        pieces = pieces.sort_by("code").combine_chunks()
+        ids = pieces["ids"].combine_chunks() if pieces.num_rows else pa.array([], pa.list_(pa.int32()))
+        made = []
+        for codes in documents["codes"]:
+            found = ids.take(pa.array(np.frombuffer(codes.as_py(), np.uint32))).flatten()
+            made.append(finish(model, np.append(found.to_numpy(), np.int32(model.eos_id()))))
+        columns = [pa.array(c, f.type) for c, f in zip(zip(*made, strict=True), result, strict=True)]
+        return pa.table([documents["doc_id"], *columns], names=["doc_id", *result.names])
 
     rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    cut = rows.mapInArrow(_cut_blocks(block_chars), f"block long, doc_id {kind}, codes binary, chunks array<string>")
+    # Both uses read this one exchange, so documents are cut once.
+    blocks = cut.repartition("block")
+    pieces = (
+        blocks.mapInArrow(_list_chunks, "block long, code int, chunk string")
+        .repartition("chunk")
+        .sortWithinPartitions("chunk")
+        .mapInArrow(_segment(model_path), "block long, code int, ids array<int>")
+    )
+    names = {pa.int64(): "long", pa.string(): "string", pa.list_(pa.int32()): "array<int>"}
+    schema = ", ".join([f"doc_id {kind}", *[f"{f.name} {names[f.type]}" for f in result]])
+    return blocks.groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(join_ids, schema)
+
+
+def encode_documents(docs: DataFrame, model_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``doc_id`` and ``ids`` (with the end id) of each row of ``docs``.
+
+    Null and empty texts have only the end id. Repeated rows are encoded alike. Other
+    columns are ignored. An empty table gives no rows. The model file must be readable at
+    the same path on every executor.
+    """
+    result = pa.schema([("ids", pa.list_(pa.int32()))])
+    return _with_ids(docs, model_path, lambda model, ids: (ids,), result, block_chars)
 
 
 def decode_ids(ids, model_path: str) -> F.Column:
@@ -97,28 +180,16 @@ def decode_ids(ids, model_path: str) -> F.Column:
 def encoded_digests(docs: DataFrame, model_path: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, one row per document.
 
-    Digests are taken where the ids are made, so that no ids leave the task.
+    Digests are taken where the ids are joined, so that no ids leave the task.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(model_path)
-        table = ChunkTable(model)
-        for batch in batches:
-            counts, id_sums, text_sums = [], [], []
-            for text in batch["text"]:
-                ids = encode_text(table, text.as_py() or "")
-                ids.append(model.eos_id())
-                counts.append(len(ids))
-                id_sums.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
-                text_sums.append(hashlib.sha256(model.decode(ids).encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(id_sums, pa.string()), pa.array(text_sums, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+    def digest(model, ids: np.ndarray) -> tuple[int, str, str]:
+        ids = ids.tolist()
+        listed, decoded = " ".join(map(str, ids)), model.decode(ids)
+        return len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
 
-    rows = docs.select("doc_id", "text")
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    result = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+    return _with_ids(docs, model_path, digest, result)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,13 +34,20 @@ def test_pieces_equal_the_library(spark):
         assert found[i]["text"] == library.decode(ids)
 
 
-def test_chunk_table_starts_afresh_when_full(monkeypatch):
-    model = piece_codec.load_model(tokenizer_file(None, "piece_bpe_32k.model"))
-    monkeypatch.setattr(piece_codec, "TABLE_SIZE", 3)
-    table = piece_codec.ChunkTable(model)
-    for text in ("one two three four", "five six seven", "one two"):
-        assert piece_codec.encode_text(table, text) == model.encode(text)
-    assert len(table) == 5
+def test_small_blocks_and_repeated_rows_give_the_same_ids(spark):
+    path = tokenizer_file(None, "piece_bpe_32k.model")
+    model = piece_codec.load_model(path)
+    texts = [None, "", *["one two  three one"] * 40, *odd_texts(60)]
+    docs = spark.createDataFrame([(i // 2, t, "clash", 1) for i, t in enumerate(texts)], DOCS)
+    found = sorted((r["doc_id"], r["ids"]) for r in piece_codec.encode_documents(docs, path, 30).collect())
+    assert found == sorted((i // 2, model.encode(t or "", add_eos=True)) for i, t in enumerate(texts))
+
+
+def test_documents_are_cut_into_blocks_once(spark, sf_small):
+    found = piece_codec.document_pieces(spark, sf_small)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
 
 
 def unpack(pieces, tokens):

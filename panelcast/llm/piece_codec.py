@@ -3,8 +3,8 @@
 No piece of the supported models crosses from a word into the marker of the next one, so a
 text splits at its word markers into chunks that are segmented independently. Documents
 are turned into positions in the list of distinct chunks of their block. The lists of all
-blocks meet by chunk, where each chunk is segmented once for the whole corpus, and the ids
-go back to the blocks, where every position takes its ids.
+blocks are dealt into buckets by chunk, so that equal chunks meet and are segmented once for
+the whole corpus. The ids go back to the blocks, where every position takes its ids.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,10 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import read_table, tokenizer_file
+from panelcast.session import shuffle_partitions
 
 MARKER = "▁"
 #: Characters of text after which a block of documents is closed; bounds what a task holds.
 BLOCK_CHARS = 24_000_000
+#: Distinct chunks whose ids a task keeps at once. A task that meets more segments some of them again.
+TABLE_SIZE = 500_000
 _CHUNKS = re.compile(" +[^ ]*|[^ ]+")
 
 
@@ -49,11 +53,29 @@ def split_chunks(text: str | None) -> list[str]:
     return _CHUNKS.findall(" " + text.replace(MARKER, " ")) if text else []
 
 
-def segment_chunks(model, chunks: list[str]) -> list[list[int]]:
-    """The ids of each chunk."""
-    # The marker that the model adds stands for the chunk's first blank; a lone blank is that marker only.
-    ids = model.encode([c[1:] for c in chunks], num_threads=1)
-    return [found or [model.piece_to_id(MARKER)] for found in ids]
+class SegmentTable(dict):
+    """Chunk -> its ids as bytes."""
+
+    def __init__(self, model):
+        self.model = model
+        self.lone_marker = [model.piece_to_id(MARKER)]
+
+    def look_up(self, chunks: list[str]) -> list[bytes]:
+        if len(self) > TABLE_SIZE:
+            self.clear()
+        new = [c for c in chunks if c not in self]
+        # The marker that the model adds stands for a chunk's first blank; a lone blank is that marker only.
+        for chunk, ids in zip(new, self.model.encode([c[1:] for c in new], num_threads=1), strict=True):
+            self[chunk] = np.array(ids or self.lone_marker, np.int32).tobytes()
+        return [self[c] for c in chunks]
+
+
+def pack(numbers) -> bytes:
+    return zlib.compress(np.asarray(numbers, np.uint32).tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint32)
 
 
 class ChunkCodes(dict):
@@ -64,9 +86,10 @@ class ChunkCodes(dict):
         return code
 
 
-def _cut_blocks(block_chars: int):
-    """Documents as ``codes`` into the chunk list of their ``block``, which the block's first row carries.
+def _cut_blocks(block_chars: int, buckets: int):
+    """Documents as ``codes`` into the chunk list of their ``block``, and that list by ``bucket``.
 
+    A row holds either a document (without bucket) or the ``chunks`` of one bucket and their codes.
     A block's name depends on its chunks. Should a repeated task read its rows in another order,
     its codes find no list and the job fails, instead of taking the ids of other words.
     """
@@ -77,20 +100,28 @@ def _cut_blocks(block_chars: int):
 
         def closed() -> pa.RecordBatch:
             name = hashlib.blake2b(" ".join([f"{task}:{blocks}", *known]).encode(), digest_size=8).digest()
+            dealt = [([], []) for _ in range(buckets)]
+            for chunk, code in known.items():
+                members, places = dealt[zlib.crc32(chunk.encode()) % buckets]
+                members.append(chunk)
+                places.append(code)
+            lists = [(i, pack(at), zlib.compress(MARKER.join(c).encode(), 1)) for i, (c, at) in enumerate(dealt) if c]
+            bucket, places, chunks = zip(*lists, strict=True) if lists else ((), (), ())
+            none = [None] * len(codes)
             columns = [
-                pa.repeat(int.from_bytes(name, signed=True), len(codes)),
-                pa.concat_arrays(doc_ids),
-                pa.array(codes, pa.binary()),
-                pa.array([list(known), *[None] * (len(codes) - 1)], pa.list_(pa.string())),
+                pa.repeat(int.from_bytes(name, signed=True), len(codes) + len(lists)),
+                pa.concat_arrays([*doc_ids, pa.nulls(len(lists), doc_ids[0].type)]),
+                pa.array([*codes, *places], pa.binary()),
+                pa.array([*none, *bucket], pa.int32()),
+                pa.array([*none, *chunks], pa.binary()),
             ]
-            return pa.RecordBatch.from_arrays(columns, names=["block", "doc_id", "codes", "chunks"])
+            return pa.RecordBatch.from_arrays(columns, names=["block", "doc_id", "codes", "bucket", "chunks"])
 
         for batch in batches:
             for at, text in enumerate(batch["text"]):
                 text = text.as_py() or ""
-                chunks = split_chunks(text)
                 doc_ids.append(batch["doc_id"].slice(at, 1))
-                codes.append(np.fromiter(map(known.__getitem__, chunks), np.uint32, len(chunks)).tobytes())
+                codes.append(pack([known[c] for c in split_chunks(text)]))
                 chars += len(text)
                 if chars >= block_chars:
                     yield closed()
@@ -101,30 +132,37 @@ def _cut_blocks(block_chars: int):
     return run
 
 
-def _list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct chunk of a block."""
+def _chunk_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, chunks in zip(batch["block"], batch["chunks"], strict=True):
-            if chunks.is_valid and len(chunks):
-                columns = [pa.repeat(block, len(chunks)), pa.array(np.arange(len(chunks), dtype=np.int32)), chunks.values]
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "code", "chunk"])
+        yield batch.select(["block", "bucket", "codes", "chunks"]).filter(batch["bucket"].is_valid())
 
 
 def _segment(model_path: str):
-    """Segment rows sorted by chunk: equal chunks follow each other and are segmented together."""
+    """Ids of the chunks of each list; all lists of a bucket come to one task, one after the other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(model_path)
+        table = SegmentTable(load_model(model_path))
         for batch in batches:
-            distinct = batch["chunk"].dictionary_encode()
-            ids = pa.array(segment_chunks(model, distinct.dictionary.to_pylist()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["block"], batch["code"], ids.take(distinct.indices)], names=["block", "code", "ids"]
-            )
+            sizes, ids = [], []
+            for chunks in batch["chunks"]:
+                found = table.look_up(zlib.decompress(chunks.as_py()).decode().split(MARKER))
+                sizes.append(pack([len(x) // 4 for x in found]))
+                ids.append(zlib.compress(b"".join(found), 1))
+            columns = [batch["block"], batch["codes"], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "codes", "sizes", "ids"])
 
     return run
 
 
+def _ids_by_code(lists: pa.Table) -> pa.Array:
+    """The ids of a block's chunks, in the order of their codes."""
+    if not lists.num_rows:
+        return pa.array([], pa.list_(pa.int32()))
+    codes, sizes, ids = (np.concatenate([unpack(x.as_py()) for x in lists[c]]) for c in ("codes", "sizes", "ids"))
+    ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, ids.view(np.int32)).take(pa.array(np.argsort(codes)))
+
+
 def _with_ids(
     docs: DataFrame,
     model_path: str,
@@ -134,31 +172,32 @@ def _with_ids(
 ) -> DataFrame:
     """``doc_id`` and what ``finish`` makes of the model and the document's ids, end id included."""
 
-    def join_ids(documents: pa.Table, pieces: pa.Table) -> pa.Table:
-        model = load_model(model_path)
-        pieces = pieces.sort_by("code").combine_chunks()
-        ids = pieces["ids"].combine_chunks() if pieces.num_rows else pa.array([], pa.list_(pa.int32()))
+    def join_ids(rows: pa.Table, lists: pa.Table) -> pa.Table:
+        model, ids = load_model(model_path), _ids_by_code(lists)
+        documents = rows.filter(rows["bucket"].is_null())
         made = []
         for codes in documents["codes"]:
-            found = ids.take(pa.array(np.frombuffer(codes.as_py(), np.uint32))).flatten()
+            found = ids.take(pa.array(unpack(codes.as_py()))).flatten()
             made.append(finish(model, np.append(found.to_numpy(), np.int32(model.eos_id()))))
         columns = [pa.array(c, f.type) for c, f in zip(zip(*made, strict=True), result, strict=True)]
         return pa.table([documents["doc_id"], *columns], names=["doc_id", *result.names])
 
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    cut = rows.mapInArrow(_cut_blocks(block_chars), f"block long, doc_id {kind}, codes binary, chunks array<string>")
+    cut = rows.mapInArrow(
+        _cut_blocks(block_chars, shuffle_partitions(docs.sparkSession)),
+        f"block long, doc_id {kind}, codes binary, bucket int, chunks binary",
+    )
     # Both uses read this one exchange, so documents are cut once.
     blocks = cut.repartition("block")
-    pieces = (
-        blocks.mapInArrow(_list_chunks, "block long, code int, chunk string")
-        .repartition("chunk")
-        .sortWithinPartitions("chunk")
-        .mapInArrow(_segment(model_path), "block long, code int, ids array<int>")
+    lists = (
+        blocks.mapInArrow(_chunk_lists, "block long, bucket int, codes binary, chunks binary")
+        .repartition("bucket")
+        .mapInArrow(_segment(model_path), "block long, codes binary, sizes binary, ids binary")
     )
     names = {pa.int64(): "long", pa.string(): "string", pa.list_(pa.int32()): "array<int>"}
     schema = ", ".join([f"doc_id {kind}", *[f"{f.name} {names[f.type]}" for f in result]])
-    return blocks.groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(join_ids, schema)
+    return blocks.groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(join_ids, schema)
 
 
 def encode_documents(docs: DataFrame, model_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:

@@ -43,6 +43,16 @@ def test_small_blocks_and_repeated_rows_give_the_same_ids(spark):
     assert found == sorted((i // 2, model.encode(t or "", add_eos=True)) for i, t in enumerate(texts))
 
 
+def test_segment_table_starts_afresh_when_full(monkeypatch):
+    model = piece_codec.load_model(tokenizer_file(None, "piece_bpe_32k.model"))
+    monkeypatch.setattr(piece_codec, "TABLE_SIZE", 3)
+    table = piece_codec.SegmentTable(model)
+    for text in ("one two three four", "five six seven", "one two"):
+        found = np.frombuffer(b"".join(table.look_up(piece_codec.split_chunks(text))), np.int32)
+        assert found.tolist() == model.encode(text)
+    assert len(table) == 5
+
+
 def test_documents_are_cut_into_blocks_once(spark, sf_small):
     found = piece_codec.document_pieces(spark, sf_small)
     found.collect()

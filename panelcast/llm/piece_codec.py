@@ -134,7 +134,7 @@ def _cut_blocks(block_chars: int, buckets: int):
 
 def _chunk_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.select(["block", "bucket", "codes", "chunks"]).filter(batch["bucket"].is_valid())
+        yield batch.select(["block", "bucket", "chunks"]).filter(batch["bucket"].is_valid())
 
 
 def _segment(model_path: str):
@@ -148,17 +148,21 @@ def _segment(model_path: str):
                 found = table.look_up(zlib.decompress(chunks.as_py()).decode().split(MARKER))
                 sizes.append(pack([len(x) // 4 for x in found]))
                 ids.append(zlib.compress(b"".join(found), 1))
-            columns = [batch["block"], batch["codes"], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "codes", "sizes", "ids"])
+            columns = [batch["block"], batch["bucket"], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "bucket", "sizes", "ids"])
 
     return run
 
 
-def _ids_by_code(lists: pa.Table) -> pa.Array:
-    """The ids of a block's chunks, in the order of their codes."""
+def _ids_by_code(places: pa.Table, lists: pa.Table) -> pa.Array:
+    """The ids of a block's chunks in the order of their codes, which ``places`` holds for each bucket."""
+
+    def joined(table: pa.Table, column: str) -> np.ndarray:
+        return np.concatenate([unpack(x.as_py()) for x in table.sort_by("bucket")[column]])
+
     if not lists.num_rows:
         return pa.array([], pa.list_(pa.int32()))
-    codes, sizes, ids = (np.concatenate([unpack(x.as_py()) for x in lists[c]]) for c in ("codes", "sizes", "ids"))
+    codes, sizes, ids = joined(places, "codes"), joined(lists, "sizes"), joined(lists, "ids")
     ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
     return pa.ListArray.from_arrays(ends, ids.view(np.int32)).take(pa.array(np.argsort(codes)))
 
@@ -173,7 +177,7 @@ def _with_ids(
     """``doc_id`` and what ``finish`` makes of the model and the document's ids, end id included."""
 
     def join_ids(rows: pa.Table, lists: pa.Table) -> pa.Table:
-        model, ids = load_model(model_path), _ids_by_code(lists)
+        model, ids = load_model(model_path), _ids_by_code(rows.filter(rows["bucket"].is_valid()), lists)
         documents = rows.filter(rows["bucket"].is_null())
         made = []
         for codes in documents["codes"]:
@@ -191,9 +195,9 @@ def _with_ids(
     # Both uses read this one exchange, so documents are cut once.
     blocks = cut.repartition("block")
     lists = (
-        blocks.mapInArrow(_chunk_lists, "block long, bucket int, codes binary, chunks binary")
+        blocks.mapInArrow(_chunk_lists, "block long, bucket int, chunks binary")
         .repartition("bucket")
-        .mapInArrow(_segment(model_path), "block long, codes binary, sizes binary, ids binary")
+        .mapInArrow(_segment(model_path), "block long, bucket int, sizes binary, ids binary")
     )
     names = {pa.int64(): "long", pa.string(): "string", pa.list_(pa.int32()): "array<int>"}
     schema = ", ".join([f"doc_id {kind}", *[f"{f.name} {names[f.type]}" for f in result]])

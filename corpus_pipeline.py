@@ -27,7 +27,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Rows that repeat its id stay with it. Rows without an id all stay if one of their groups
+    holds no document with an id, and go otherwise.
+    """
     groups = simhash_dedup.near_duplicates(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

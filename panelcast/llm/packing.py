@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -31,6 +32,10 @@ FULL = -1
 SHARED_LENGTHS = 6
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BLANK = r"[\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: White space that SPLIT cannot look back through, as its regex engine runs out of stack.
+LONG_BLANK_CHARS = 100_000
+_LONG_BLANK = re.compile(f"(?<!{_BLANK}){_BLANK}{{{LONG_BLANK_CHARS},}}")
 
 
 @functools.cache
@@ -43,6 +48,18 @@ def load_tokenizer(path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode(tokenizer, text: str) -> list[int]:
+    """Token ids of a text. Very long white space is cut out as SPLIT would and merged on its own."""
+    ids, at = [], 0
+    for run in _LONG_BLANK.finditer(text) if len(text) >= LONG_BLANK_CHARS else ():
+        # The last blank belongs to what follows.
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += tokenizer.encode_ordinary(text[at : run.start()])
+        ids += tokenizer._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + tokenizer.encode_ordinary(text[at:])
+
+
 def checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
@@ -62,7 +79,7 @@ def tokenize(docs: DataFrame, rank_file: str, sequence: int = SEQUENCE) -> DataF
             for at in range(0, batch.num_rows, 512):
                 part, rows = batch.slice(at, 512), []
                 for text in part["text"]:
-                    ids = np.array([*tokenizer.encode_ordinary(text.as_py() or ""), END_ID], np.uint32)
+                    ids = np.array([*encode(tokenizer, text.as_py() or ""), END_ID], np.uint32)
                     full, rest = divmod(len(ids), sequence)
                     sums = [checksum(ids[i * sequence : (i + 1) * sequence]) for i in range(full)]
                     small = ids[full * sequence :].astype("<u2" if tokenizer.n_vocab <= 1 << 16 else "<u4")

@@ -93,6 +93,19 @@ def test_packing_holds_every_id_once(spark):
     assert unpack(pieces, tokens) < 1024
 
 
+def test_very_long_white_space_gets_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer_file(None, "byte_bpe_50k.json"))
+    tokenizer = packing.load_tokenizer(tokenizer_file(None, "byte_bpe_50k.tiktoken"))
+    long = packing.LONG_BLANK_CHARS
+    for text in (
+        "a" + " " * 1_000_000 + "b c", "a\n" + "\n" * 1_000_000, "\u3000" * 1_000_000 + "\t1", " \n" * long + "\x1c!" + "\t" * long + " x",
+        "a" + " " * (long - 1) + "b", "a" + " " * long + "b", " " * long,
+    ):
+        assert packing.encode(tokenizer, text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_least_squares_matches_a_histogram_that_combinations_fill():
     histogram = np.zeros(1024)
     histogram[[300, 724, 100, 200]] = [90, 50, 20, 20]

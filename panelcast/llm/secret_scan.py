@@ -32,6 +32,19 @@ class Rule(NamedTuple):
         return f"{self.kind}@{self.version}"
 
 
+_KEY_END = r"-----END [A-Z ]{0,40}PRIVATE KEY-----"
+#: What may stand between the lines of a key: white space, also as escapes, and signs of quoting or comments.
+_KEY_GAP = r"""(?:[\s>#*|"',;]|\\++[nrt]?+|[+/]++(?=\s))*+"""
+_KEY_CHAR = "[A-Za-z0-9+/=]"
+#: A private key from its first line to its END line. Without one, to the end of its base64 lines.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info):\x20*+[\w,-]++)*+"
+    rf"(?:(?:{_KEY_GAP}{_KEY_CHAR}++)*+{_KEY_GAP}{_KEY_END}"
+    rf"|(?:{_KEY_GAP}{_KEY_CHAR}{{16,}}+)++"
+    rf"""(?:{_KEY_GAP}(?:{_KEY_CHAR}{{4}}){{1,3}}+(?=[\x20\t\r"',;]*+(?:[\n\\]|\Z)))?+)?+"""
+)
+
 RULES = (
     Rule(
         "assign",
@@ -42,7 +55,7 @@ RULES = (
     ),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", 1, r"[0-9a-f]+", 0, 24),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY),
     Rule("web_token", 1, r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 BASE_KINDS = ("assign", "access", "hex")

@@ -55,6 +55,29 @@ def test_masking_keeps_rows_columns_and_clean_texts(spark):
     assert masked[0]["n_chars"] == 12 and masked[0]["findings"] == "clash" and masked[0]["digest"] == 7
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n", "\n  > ", " "])
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]])
+def test_a_private_key_is_masked_as_a_whole(line_end, headers):
+    # The keys are made up for the test.
+    body = ["MIIEexample+/" + "Ab3/" * 12 + "xyz"] * 5 + ["Qm9n" * 2 + "Zg=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+
+    def mask(text):
+        (found,) = [f for f in secret_scan.find_secrets(text) if f[2] == "private_key"]
+        return text[: found[0]] + "[private_key]" + text[found[3] :]
+
+    assert mask("a " + line_end.join([begin, *headers, *body, end]) + "\nrest.") == "a [private_key]\nrest."
+    assert mask("a " + line_end.join([begin, *headers, *body]) + "\nThe rest.") == "a [private_key]\nThe rest."
+    assert mask(f"Files with {begin} hold a key.") == "Files with [private_key] hold a key."
+
+
+def test_masking_leaves_nothing_of_a_private_key(spark):
+    # The key is made up for the test.
+    key = "-----BEGIN PRIVATE KEY-----\n" + ("Ab3/" * 16 + "\n") * 9 + "Zg==\n-----END PRIVATE KEY-----"
+    masked = by_id(secret_scan.mask_secrets(spark.createDataFrame(rows(f"x\n{key}\ny"), DOCS), new_run_dir(spark, "test-ledger")))
+    assert masked[0]["text"] == "x\n[private_key]\ny"
+
+
 def test_licenses_match_in_any_spelling(spark):
     mit = dict(license_scan.KNOWN_TEXTS[-2:-1])["MIT"]
     reworded = mit.upper().replace("<YEAR> <COPYRIGHT HOLDERS>", "1999 Example").replace("SUBLICENSE", "sub-licence").replace(",", " ")

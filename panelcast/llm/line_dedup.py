@@ -2,7 +2,9 @@
 
 Every three consecutive non-blank lines are hashed. Where a window repeats anywhere in the
 corpus, its first occurrence (smallest document id, then position) stays and the lines of
-later ones go. Overlapping windows merge, so a longer passage goes as a whole.
+later ones go. Overlapping windows merge, so a longer passage goes as a whole. A line that
+an earlier document holds goes even where it also belongs to the first occurrence of
+another window.
 """
 
 from __future__ import annotations
@@ -43,8 +45,9 @@ def without_lines(text: str | None, gone: list[int] | None) -> str | None:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(``doc_id``, ``text_key``, ``gone``): places of the non-blank lines to remove from a document.
 
-    Lines that belong to the first occurrence of some repeated window stay, so no passage is
-    lost everywhere. Only documents that lose lines are listed.
+    All lines of windows that occur first in an earlier document go. Of windows that repeat
+    within their first document, lines that also belong to a first occurrence stay. So every
+    line is left in the earliest document that holds it. Only documents that lose lines are listed.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").select(
         "doc_id", "text_key", F.posexplode(F.udf(window_hashes, "array<binary>", useArrow=True)("text")).alias("at", "window")
@@ -52,16 +55,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rows = stored(rows, "line-windows")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key", "at")
     firsts = rows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    here = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col("text_key").eqNullSafe(F.col("first.text_key"))
     covered = F.sequence(F.col("at"), F.col("at") + WINDOW_LINES - 1)
     return (
         rows.join(firsts, "window")
-        .select("doc_id", "text_key", place.eqNullSafe(F.col("first")).alias("first"), covered.alias("covered"))
+        .select(
+            "doc_id", "text_key", here.alias("here"), (F.col("at") == F.col("first.at")).alias("same"), covered.alias("covered")
+        )
         .groupBy("doc_id", "text_key")
         .agg(
-            F.flatten(F.collect_set(F.when(~F.col("first"), F.col("covered")))).alias("later"),
-            F.flatten(F.collect_set(F.when(F.col("first"), F.col("covered")))).alias("first"),
+            F.flatten(F.collect_set(F.when(~F.col("here"), F.col("covered")))).alias("earlier"),
+            F.flatten(F.collect_set(F.when(F.col("here") & ~F.col("same"), F.col("covered")))).alias("again"),
+            F.flatten(F.collect_set(F.when(F.col("here") & F.col("same"), F.col("covered")))).alias("first"),
         )
-        .select("doc_id", "text_key", F.array_except("later", "first").alias("gone"))
+        .select("doc_id", "text_key", F.array_union("earlier", F.array_except("again", "first")).alias("gone"))
         .where(F.size("gone") > 0)
     )
 

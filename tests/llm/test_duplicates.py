@@ -105,10 +105,10 @@ def plain_line_dedup(texts):
         for at in range(len(lines) - 2):
             key = tuple(x for _, x in lines[at : at + 3])
             windows.append((d, [i for i, _ in lines[at : at + 3]], key, key not in first))
-            first.setdefault(key, 0)
-            first[key] += 1
+            first.setdefault(key, []).append(d)
     later = {(d, i) for d, where, _, new in windows if not new for i in where}
-    later -= {(d, i) for d, where, key, new in windows if new and first[key] > 1 for i in where}
+    later -= {(d, i) for d, where, key, new in windows if new and len(first[key]) > 1 for i in where}
+    later |= {(d, i) for d, where, key, _ in windows if first[key][0] < d for i in where}
     return [
         t if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in later) for d, t in enumerate(texts)
     ]
@@ -124,6 +124,12 @@ def test_repeated_lines_equal_a_plain_pass(spark):
     assert all(r["text"] is None or r["n_chars"] == len(r["text"]) for r in found.values())
 
 
+def test_a_copied_passage_goes_from_documents_with_later_copies(spark):
+    texts = ["a\nb\nc", "x\na\nb\nc\ny", "x\na\nb\nc\ny", "p\nq\nr\np\nq\nr"]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert found == {0: "a\nb\nc", 1: "x\ny", 2: "", 3: "p\nq\nr"}
+
+
 def test_rows_that_repeat_lose_the_same_lines(spark):
     found = line_dedup.remove_repeated_lines(table(spark, ["a\nb\nc"] * 4, [1, 1, 2, None])).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in found) == [("1", "a\nb\nc"), ("1", "a\nb\nc"), ("2", ""), ("None", "")]

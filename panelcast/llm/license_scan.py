@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.license_texts import KNOWN_TEXTS
+from panelcast.llm.license_texts import all_texts
 from panelcast.llm.tables import read_table
 
 #: Spellings that mean the same, after case and punctuation are gone: variant, standard form.
@@ -21,27 +21,35 @@ EQUIVALENT_SPELLINGS = (
     ("copyright owner", "copyright holder"),
     ("version 2 0", "version 2"),
     ("v 2 0", "version 2"),
+    ("https", "http"),
 )
-COPYRIGHT_LINE = r"(?im)^[ \t/*#;-]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
+#: Words after "copyright" where a line of running text happens to begin with it.
+_RUNNING = "notice|and|are|disclaimer|doctrine|holder|if|interest|law|licen[sc]e|of|on|or|owner|permission|resulting|statement|the|treaty"
+COPYRIGHT_LINE = rf"(?im)^[ \t/*#;-]*(?:copyright(?![a-z]|[ \t]+(?:{_RUNNING})s?(?:hip)?\b)|\(c\)(?![ \t]+(?:the|you|under)\b)|©|all rights reserved)[^\n]*$"
+
+
+def standard_spelling(plain) -> F.Column:
+    for variant, standard in EQUIVALENT_SPELLINGS:
+        plain = F.replace(plain, F.lit(variant), F.lit(standard))
+    return plain
 
 
 def canonical_lines(text) -> F.Column:
     """The canonical non-empty lines of a text; copyright lines are left out."""
     plain = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, ""))
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    for variant, standard in EQUIVALENT_SPELLINGS:
-        plain = F.replace(plain, F.lit(variant), F.lit(standard))
-    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
+    plain = standard_spelling(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "))
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def text_digest(lines) -> F.Column:
     """Digest of canonical lines as one text, wherever its line breaks were."""
-    return F.sha2(F.array_join(lines, " "), 256)
+    # A line break may have parted the words of a variant.
+    return F.sha2(standard_spelling(F.array_join(lines, " ")), 256)
 
 
-def known_digests(spark: SparkSession, texts=KNOWN_TEXTS) -> DataFrame:
+def known_digests(spark: SparkSession, texts=None) -> DataFrame:
     """(``license``, ``digest``) of each known text, one row per digest."""
-    known = spark.createDataFrame(list(texts), "license string, text string")
+    known = spark.createDataFrame(list(texts or all_texts()), "license string, text string")
     return known.groupBy(text_digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("license").alias("license"))
 
 

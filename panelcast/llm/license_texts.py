@@ -1,4 +1,13 @@
-"""Texts by which well-known licences are recognised: one-line statements and whole short licences."""
+"""Texts by which well-known licences are recognised: one-line statements and whole licences.
+
+The longer licences lie in the folder ``licenses``, one file each, named by the licence.
+"""
+
+from __future__ import annotations
+
+import itertools
+import re
+from importlib import resources
 
 #: (licence, text). A licence may have several texts.
 KNOWN_TEXTS = (
@@ -51,3 +60,22 @@ FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
 ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
     ),
 )
+
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _forms(text: str) -> list[str]:
+    """A licence as it is, without what follows its terms, and BSD's with numbers and without title."""
+    terms, end, _ = text.partition(_END)
+    forms = [text, terms, terms + end] if end else [text]
+    if text.startswith("BSD"):
+        number = itertools.count(1)
+        forms.append(re.sub(r"(?m)^ *\*", lambda _: f"{next(number)}.", text))
+        forms += [form.partition("\n\n")[2] for form in forms]
+    return forms
+
+
+def all_texts() -> list[tuple[str, str]]:
+    """(licence, text) of KNOWN_TEXTS and of every file in ``licenses``."""
+    files = sorted((resources.files(__package__) / "licenses").iterdir(), key=lambda file: file.name)
+    return [*KNOWN_TEXTS, *((f.name.removesuffix(".txt"), form) for f in files for form in _forms(f.read_text("utf-8")))]

@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import pytest
 
-from panelcast.llm import license_scan, personal_data, secret_scan, toxicity
+from panelcast.llm import license_scan, license_texts, personal_data, secret_scan, toxicity
 from panelcast.session import new_run_dir
 
 DOCS = "doc_id long, text string, findings string, digest int, n_chars long"
@@ -79,7 +80,7 @@ def test_masking_leaves_nothing_of_a_private_key(spark):
 
 
 def test_licenses_match_in_any_spelling(spark):
-    mit = dict(license_scan.KNOWN_TEXTS[-2:-1])["MIT"]
+    mit = dict(license_texts.KNOWN_TEXTS[-2:-1])["MIT"]
     reworded = mit.upper().replace("<YEAR> <COPYRIGHT HOLDERS>", "1999 Example").replace("SUBLICENSE", "sub-licence").replace(",", " ")
     docs = spark.createDataFrame(
         rows(reworded, "Some text.\n\nreleased under the M.I.T. license\nReleased under the MIT Licence!", None, "", "Copyright 2020"),
@@ -89,6 +90,17 @@ def test_licenses_match_in_any_spelling(spark):
     assert sorted((r["doc_id"], r["line"], r["license"]) for r in found) == [(0, 0, "MIT"), (1, 3, "MIT")]
 
 
+def test_whole_licenses_match_with_other_line_breaks(spark):
+    files = sorted((Path(license_texts.__file__).parent / "licenses").glob("*.txt"))
+    names = [f.stem for f in files]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= {*names}
+    texts = [f.read_text() for f in files]
+    texts += [re.sub(r"(?<=[a-z,])\n[ \t]*(?=[a-z])", " ", t) for t in texts]
+    texts += [t.split("END OF TERMS AND CONDITIONS")[0] for t in texts[: len(files)]]
+    found = license_scan.find_licenses(spark.createDataFrame(rows(*texts), DOCS), license_scan.known_digests(spark))
+    assert {r["doc_id"]: r["license"] for r in found.where("line = 0").collect()} == dict(enumerate(names * 3))
+
+
 def test_license_scan_stays_out_of_python(spark, sf_small):
     plan = license_scan.document_licenses(spark, sf_small)._jdf.queryExecution().toString()
     assert not re.search("Python|Arrow|Pandas", plan)

@@ -132,7 +132,9 @@ def candidates(text: str | None) -> list[Candidate]:
             kind = KINDS[order]
             around = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS // 2]
             words = re.findall(r"[^\W\d_]+", around.lower())
-            votes = [int(sure), _in_gazetteer(kind, text[start:end]), 1 if CONTEXT_WORDS[kind] & {*words} else -1]
+            # Without any words around there is no opinion.
+            context_vote = int(bool(CONTEXT_WORDS[kind] & {*words})) if words else -1
+            votes = [int(sure), _in_gazetteer(kind, text[start:end]), context_vote]
             seen = [order, 4 + min(end - start, 31), *[36 + 3 * i + v + 1 for i, v in enumerate(votes)]]
             context = {45 + zlib.crc32(w.encode()) % CONTEXT_SLOTS for w in words}
             found.append(Candidate(start, order, end, sure, votes, [*seen, *sorted(context)]))

@@ -148,6 +148,18 @@ def test_label_model_trusts_labelers_that_agree():
     assert posterior[1, 1, 0] > 0.9 and posterior[0, 0, 1] < 0.1
 
 
+def test_words_around_a_span_change_its_probability():
+    def votes(text):
+        (found,) = personal_data.candidates(text)
+        return tuple(found.votes)
+
+    near, far, alone = votes("call 212-555-0187"), votes("order 212-555-0187"), votes("212-555-0187")
+    assert (near[2], far[2], alone[2]) == (1, 0, -1)
+    sure_near, sure_far = votes("call +1 212-555-0187"), votes("see +1 212-555-0187")
+    posterior = personal_data.label_model([(sure_near, 300), (sure_far, 100), (near, 60), (far, 240), (alone, 20)])
+    assert posterior[near] > posterior[alone] + 0.05 > posterior[far] + 0.1
+
+
 def test_toxicity_learns_words_and_finds_their_sentences():
     rng = random.Random(3)
     texts, labels = [], []

@@ -4,7 +4,8 @@ A fingerprint is embedded as the bit counts of its 32 two-bit segments. The Manh
 distance of two embeddings never exceeds the number of differing bits, so a range join on
 the embeddings finds every link. The grid of that join: the segments form six bands, and
 two fingerprints within three bits have equal counts in at least three of the bands.
-Candidates that share such a cell are then compared bit by bit.
+Candidates that share such a cell are compared by Manhattan distance, and those within
+three bit by bit.
 """
 
 from __future__ import annotations
@@ -60,6 +61,17 @@ def segment_counts(fp) -> F.Column:
     return F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
 
 
+def segment_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Manhattan distance of the fingerprints' embeddings, the bit counts of their two-bit segments."""
+
+    def unary(fp: np.ndarray) -> np.ndarray:
+        # Counts 0, 1, 2 as 00, 01, 11, so that they differ in as many bits as in value.
+        low, high = fp & np.uint64(_LOW_BITS), fp >> np.uint64(1) & np.uint64(_LOW_BITS)
+        return low | high | (low & high) << np.uint64(1)
+
+    return np.bitwise_count(unary(a) ^ unary(b))
+
+
 def _cell_masks(max_bits: int) -> list[int]:
     """For each choice of bands that may all agree, a mask over their segments."""
     starts = [sum(BANDS[:i]) for i in range(len(BANDS))]
@@ -84,6 +96,7 @@ def _local_links(group: np.ndarray, side: np.ndarray, fp: np.ndarray, max_bits:
         if not len(at):
             break
         new = at[(root[at] != root[at + lag]) & ((side[at] == 0) | (side[at] != side[at + lag]))]
+        new = new[segment_distance(fp[new], fp[new + lag]) <= max_bits]
         new = new[np.bitwise_count(fp[new] ^ fp[new + lag]) <= max_bits]
         if not len(new):
             continue

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import xxhash
 
 from panelcast.llm import exact_dedup, line_dedup, simhash_dedup
@@ -75,6 +76,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert 5 < len(set(expected.values())) < len(texts)
 
 
+def test_segment_distance_is_the_manhattan_distance_of_bit_counts():
+    a, b = np.random.default_rng(4).integers(0, 1 << 64, (2, 500), np.uint64)
+    counts = [[[(int(x) >> at & 3).bit_count() for at in range(0, 64, 2)] for x in side] for side in (a, b)]
+    assert (simhash_dedup.segment_distance(a, b) == np.abs(np.subtract(*counts)).sum(axis=1)).all()
+
+
 def test_split_cells_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash_dedup, "BLOCK", 4)
     rng = random.Random(3)

@@ -131,14 +131,14 @@ def update_ledger(texts: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = R
 
 def with_findings(rows: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Join the ledger's findings of the current rules to every row by its ``digest``."""
-    current = [r.key for r in rules]
-    kinds = [r.kind for r in rules]
+    current = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.key)])
     found = (
         _read_ledger(rows.sparkSession, ledger_dir)
-        .where((F.size("findings") > 0) & F.arrays_overlap("rules", F.array(*map(F.lit, current))))
+        # What a former version of a rule found no longer counts.
+        .withColumn("findings", F.filter("findings", lambda x: F.array_contains("rules", current[x["kind"]])))
+        .where(F.size("findings") > 0)
         .groupBy("digest")
         .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings"))
-        .withColumn("findings", F.filter("findings", lambda x: x["kind"].isin(kinds)))
     )
     return rows.join(found, "digest", "left").withColumn(
         "findings", F.coalesce("findings", F.array().cast(FINDINGS))

@@ -49,6 +49,16 @@ def test_only_unseen_pairs_of_text_and_rule_are_scanned(spark):
     assert [f["kind"] for f in found[2]["findings"]] == ["clean"]
 
 
+def test_findings_of_former_rule_versions_are_left_out(spark):
+    ledger = new_run_dir(spark, "test-ledger")
+    docs = spark.createDataFrame(rows("one two", "two"), DOCS)
+    old = (secret_scan.Rule("a", 1, "one"), secret_scan.Rule("b", 1, "two"))
+    secret_scan.scan_history(docs, ledger, old)
+    found = by_id(secret_scan.scan_history(docs, ledger, (secret_scan.Rule("a", 2, "one two"), old[1])))
+    assert [(f["kind"], f["start"], f["end"]) for f in found[0]["findings"]] == [("a", 0, 7), ("b", 4, 7)]
+    assert [f["kind"] for f in found[1]["findings"]] == ["b"]
+
+
 def test_masking_keeps_rows_columns_and_clean_texts(spark):
     docs = spark.createDataFrame(rows("a token=abcdefg b", None, "", "clean", "clean"), DOCS)
     masked = by_id(secret_scan.mask_secrets(docs, new_run_dir(spark, "test-ledger")))

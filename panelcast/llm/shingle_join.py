@@ -1,9 +1,9 @@
 """Link documents whose sets of word shingles are nearly equal, by an exact set-similarity join.
 
-All shingles are put in one order, rare ones first. Two sets similar enough then share one of
+All shingles are put in one order, rare ones first. Two sets similar enough then share some of
 their first shingles, so an index over these few finds every link. Its lists are cut into
 blocks by set size, and a block is skipped when no set in it holds the shingle early enough
-to reach the similarity with a partner.
+to reach the similarity with a partner. Sets that share too few listed shingles are left out.
 
 The sets of a block are not compared with each other but with one of them, its leader. What
 a set and its leader do not share is all that later comparisons need: two sets differ in what
@@ -27,6 +27,8 @@ from panelcast.llm.tables import read_table, stored
 SHINGLE_WORDS = 4
 #: Smallest similarity of linked sets in percent.
 MIN_PERCENT = 85
+#: Of this many shingles in a set, one more is listed, and similar sets share one more listed shingle.
+LISTED_STEP = 30
 #: Counters for how common shingles are; several shingles share one. Bounds what every task is sent.
 SLOT_BITS = 16
 #: Sets of a group that are compared at once; larger groups are split.
@@ -53,9 +55,13 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _prefix_length(size: int) -> int:
-    """How many first shingles of a set of ``size`` every set similar enough shares one of."""
-    return size - -(-MIN_PERCENT * size // 100) + 1
+def _listed(size: int) -> int:
+    """How many first shingles of a set of ``size`` are listed.
+
+    A similar set shares at least ``MIN_PERCENT`` of the shingles, and so at least every
+    LISTED_STEP-th shingle of the smaller set among the listed ones of both.
+    """
+    return min(size, size - -(-MIN_PERCENT * size // 100) + -(-size // LISTED_STEP))
 
 
 def slot_counts(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> np.ndarray:
@@ -99,7 +105,7 @@ def shingle_sets(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None)
                 order = np.lexsort((shingles, counts[_slots(shingles)]))
-                firsts.append(shingles[order[: _prefix_length(len(shingles)) if len(shingles) else 0]])
+                firsts.append(shingles[order[: _listed(len(shingles))]])
             columns = [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), _longs(firsts)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "size", "key", "first"])
 
@@ -112,26 +118,37 @@ def shingle_sets(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
 def leaders(sets: DataFrame) -> DataFrame:
     """(``key``, ``leader``): sets that can be linked have a leader in common; leaders lead themselves."""
     postings = sets.where("key IS NOT NULL").select("key", "size", F.posexplode("first").alias("at", "shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    entries = stored(postings.join(shared, "shingle", "left_semi").distinct(), "shared-shingles")
+    # The least number of listed shingles that a set shares with a similar one, which may be smaller.
+    least = F.col("size") * MIN_PERCENT / (100 * LISTED_STEP)
+    able = entries.groupBy("key", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("key")
     # Similar sets lie in the same size class or in neighbouring ones. A block holds a class and,
     # as possible larger partners, the class above it.
     size_class = F.floor(F.log("size") / -math.log(MIN_PERCENT / 100 - 0.01)).cast("int")
-    # A set that is not the larger one of a pair holds their first common shingle among these.
+    # The smaller set of a pair holds that many common shingles this early.
     required = F.ceil(2 * MIN_PERCENT * F.col("size") / (100 + MIN_PERCENT) - 0.001)
-    early = F.col("at") <= F.col("size") - required
+    early = F.col("at") < F.col("size") - required + F.ceil(F.col("size") / LISTED_STEP)
     blocks = F.array(
-        F.struct(size_class.alias("block"), early.alias("early")), F.struct((size_class - 1).alias("block"), F.lit(False).alias("early"))
-    )
-    entries = stored(postings.join(shared.select("shingle"), "shingle", "left_semi"), "shared-shingles").select(
-        "shingle", "key", F.inline(blocks)
+        F.struct(size_class.alias("block"), early.alias("early")),
+        F.struct((size_class - 1).alias("block"), F.lit(False).alias("early")),
     )
+    placed = entries.join(able, "key", "left_semi").select("shingle", "key", "size", F.inline(blocks))
     heads = (
-        entries.groupBy("shingle", "block")
+        placed.groupBy("shingle", "block")
         .agg(F.min("key").alias("leader"), F.max("key").alias("last"), F.max("early").alias("early"))
         .where("early AND leader < last")
         .select("shingle", "block", "leader")
     )
-    return entries.join(heads, ["shingle", "block"]).select("key", "leader").distinct()
+    led = stored(
+        placed.join(heads, ["shingle", "block"]).groupBy("key", "leader", "size").agg(F.count_distinct("shingle").alias("n")),
+        "set-leaders",
+    )
+    # A leader and its only member are dissimilar if they share too few shingles. Any others that
+    # they share are led by a third set, which both are compared with.
+    follows = F.col("key") != F.col("leader")
+    groups = led.groupBy("leader").agg(F.count("*").alias("members"), F.max(follows & (F.col("n") >= least)).alias("close"))
+    return led.join(groups.where("members > 2 OR close"), "leader", "left_semi").select("key", "leader")
 
 
 def _relate(words_each: int):

@@ -3,8 +3,8 @@
 Training rows are binned once and persisted. Each pass over them is one Spark
 job: a task finds each row's residual and the open leaf it falls in with numpy, and
 sums residuals per (model, leaf, feature, bin); Spark adds these small histograms.
-Only the sums reach the driver, and their size is bounded by
-models x open leaves x (features x bins + categories), never by the row count.
+Numeric sums reach the driver: at most models x open leaves x features x bins. Of two
+sibling leaves only the smaller one is counted; the other's sums are the parent's less these.
 Every few trees the predictions so far are stored with the rows, so that the cost of
 a pass does not grow with the number of finished trees.
 
@@ -22,13 +22,14 @@ learning_rate * G/(n+l2). Ties go to the lower feature, then the lower bin.
 
 A district given as a one-hot set is handled compactly: one category-index
 column stands for K indicator features, whose histograms are the per-category
-sums (a row of category j is on the right side of indicator j's split).
+sums (a row of category j is on the right side of indicator j's split). The executors look
+for the best indicator, so what the driver gets does not grow with the districts.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark import StorageLevel
@@ -37,12 +38,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.models.binning import add_bins, quantile_edges
-from panelcast.models.histogram_task import partial_histograms, stored_predictions
+from panelcast.models.histogram_task import (
+    array_predictions,
+    best_categories,
+    best_shared,
+    partial_histograms,
+    split_gains,
+    stored_predictions,
+)
 from panelcast.operators.stats import double_literal, quote
 from panelcast.session import checkpoint_dir
 
 LEAFWISE, DEPTHWISE, OBLIVIOUS = "leafwise", "depthwise", "oblivious"
 KINDS = (LEAFWISE, DEPTHWISE, OBLIVIOUS)
+#: Nodes up to which a model is scored by one SQL expression. Longer ones no longer compile.
+SQL_NODES = 2_000
 #: Finished trees after which the rows' stored predictions are renewed.
 STORE_EVERY = 10
 
@@ -74,16 +84,12 @@ class BoosterSpec:
 
 @dataclass
 class FeatureLayout:
-    """Model features: numeric columns with bin edges, plus an optional category set."""
+    """Model features: numeric columns with bin edges, plus the indicators of an optional category index."""
 
     numeric: list[str]
     edges: list[list[float]]
     category: str | None = None
-    category_names: list[str] = field(default_factory=list)
-
-    @property
-    def names(self) -> list[str]:
-        return [*self.numeric, *self.category_names]
+    n_categories: int = 0
 
 
 @dataclass
@@ -121,7 +127,26 @@ class BoostedTrees:
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the model's prediction, computed from the raw feature columns."""
-        return df.withColumn(output, F.expr(self.prediction_sql(on_bins=False)))
+        if sum(map(len, self.trees)) <= SQL_NODES:
+            return df.withColumn(output, F.expr(self.prediction_sql(on_bins=False)))
+        names = [*self.layout.numeric, *([self.layout.category] if self.layout.category else [])]
+        task = array_predictions(self.base, [self._tree_values(tree) for tree in self.trees])
+        return df.withColumn(output, F.arrow_udf(task, "double")(*[F.col(quote(c)).cast("double") for c in names]))
+
+    def _tree_values(self, tree: dict[int, dict]) -> dict[str, np.ndarray]:
+        """Arrays of a tree by node: the column to test (-1 at leaves), its threshold or category, the leaf's value."""
+        size, n_num = max(tree) + 1, len(self.layout.numeric)
+        out = {
+            "column": np.full(size, -1, np.int32), "limit": np.zeros(size), "cat": np.zeros(size, bool), "value": np.zeros(size)
+        }
+        for nid, node in tree.items():
+            if "v" in node:
+                out["value"][nid] = node["v"]
+            else:
+                out["column"][nid] = min(node["f"], n_num)
+                out["cat"][nid] = node["f"] >= n_num
+                out["limit"][nid] = node["f"] - n_num if node["f"] >= n_num else node["t"]
+        return out
 
     # ---- persistence ------------------------------------------------------------------
     def to_json(self) -> str:
@@ -141,18 +166,13 @@ class BoostedTrees:
 
 
 # ---- split search on histograms ------------------------------------------------------
-def _score(g, n, l2):
-    d = n + l2
-    safe = np.where(d > 0, d, 1.0)
-    return np.where(d > 0, g * g / safe, 0.0)
-
-
 @dataclass
 class _Hist:
-    """Residual sums and counts of one node: per numeric feature and per category."""
+    """Residual sums and counts of one node: per numeric feature's bins, and of some categories."""
 
     g_num: list[np.ndarray]
     n_num: list[np.ndarray]
+    categories: np.ndarray
     g_cat: np.ndarray
     n_cat: np.ndarray
 
@@ -160,28 +180,28 @@ class _Hist:
     def total(self) -> tuple[float, float]:
         return float(self.g_num[0].sum()), float(self.n_num[0].sum())
 
+    def less(self, part: _Hist | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Numeric sums of the rows that are not in ``part``."""
+        if part is None:
+            return self.g_num, self.n_num
+        n_num = [n - m for n, m in zip(self.n_num, part.n_num)]
+        return [np.where(n > 0, g - h, 0.0) for g, h, n in zip(self.g_num, part.g_num, n_num)], n_num
+
 
-def _candidate_gains(h: _Hist, l2: float, min_rows: int, enforce_size: bool):
+def _candidate_gains(h: _Hist, l2: float, min_rows: int):
     """Per feature block: (masked gain, raw gain, GL, NL, GR, NR) arrays over its thresholds.
 
-    Blocks are the numeric features in order, then (if any) the category set,
-    whose threshold j is the indicator of category j.
+    Blocks are the numeric features in order, then (if any) the category set, whose
+    thresholds are the indicators of ``h.categories``.
     """
     gt, nt = h.total
-    parent = _score(np.float64(gt), np.float64(nt), l2)
     blocks = [(np.cumsum(g)[:-1], np.cumsum(n)[:-1]) for g, n in zip(h.g_num, h.n_num)]
-    if h.g_cat.size:
+    if h.categories.size:
         blocks.append((gt - h.g_cat, nt - h.n_cat))
     out = []
     for gl, nl in blocks:
-        gr, nr = gt - gl, nt - nl
-        sl, sr = _score(gl, nl, l2), _score(gr, nr, l2)
-        gain = sl + sr - parent
-        valid = gain > 1e-10 * (np.abs(sl) + np.abs(sr) + abs(parent))
-        if enforce_size:
-            floor = max(min_rows, 1)
-            valid &= (nl >= floor) & (nr >= floor)
-        out.append((np.where(valid, gain, -np.inf), gain, gl, nl, gr, nr))
+        gain, useful = split_gains(gl, nl, gt, nt, l2, min_rows)
+        out.append((useful, gain, gl, nl, gt - gl, nt - nl))
     return out
 
 
@@ -199,14 +219,20 @@ def _best(cands) -> tuple[float, int, int] | None:
 class _Grower:
     """Grows the trees of one model, one histogram pass at a time."""
 
-    def __init__(self, index: int, spec: BoosterSpec, layout: FeatureLayout, base: float):
+    def __init__(self, index: int, spec: BoosterSpec, layout: FeatureLayout, base: float, n_rows: int):
         if spec.kind not in KINDS:
             raise ValueError(f"unknown booster kind {spec.kind!r}")
         self.index, self.spec, self.layout = index, spec, layout
         self.model = BoostedTrees(spec, layout, base, [])
         self.n_stored = 0
+        # Residual sum and row count that the next tree starts with; labels are centred at first.
+        self.root_total = 0.0, float(n_rows)
         self._new_tree()
 
+    @property
+    def min_rows(self) -> int:
+        return 0 if self.spec.kind == OBLIVIOUS else max(self.spec.min_rows_per_leaf, 1)
+
     @property
     def active(self) -> bool:
         return len(self.model.trees) < self.spec.n_trees
@@ -217,14 +243,32 @@ class _Grower:
         return self.model.trees[self.n_stored :]
 
     def _new_tree(self):
-        self.tree: dict[int, dict] = {0: {"depth": 0}}
+        g, n = self.root_total
+        self.tree: dict[int, dict] = {0: {"depth": 0, "g": g, "n": n}}
         self.open = [0]
+        # Open leaves that are not counted: the parent's histogram and the sibling to take from it.
+        self.derived: dict[int, tuple[_Hist, int]] = {}
+
+    def task_state(self) -> dict:
+        """What a task needs to know of this model for a pass."""
+        return {
+            "index": self.index,
+            "base": self.model.base,
+            "trees": [_tree_arrays(t) for t in self.recent_trees],
+            "current": _tree_arrays(self.tree, set(self.open)),
+            "open": list(self.open),
+            "counted": [nid for nid in self.open if nid not in self.derived],
+            "totals": {nid: (self.tree[nid]["g"], self.tree[nid]["n"]) for nid in self.open},
+            "l2": self.spec.l2,
+            "min_rows": self.min_rows,
+            "shared": self.spec.kind == OBLIVIOUS,
+        }
 
     def _leaf(self, nid: int, depth: int, g: float, n: float):
         d = n + self.spec.l2
         self.tree[nid] = {"v": self.spec.learning_rate * g / d if d > 0 else 0.0, "depth": depth, "g": g, "n": n}
 
-    def _split(self, nid: int, f: int, b: int, gl, nl, gr, nr):
+    def _split(self, nid: int, h: _Hist, f: int, b: int, gl, nl, gr, nr):
         depth = self.tree[nid]["depth"]
         n_num = len(self.layout.numeric)
         node = {"f": f, "depth": depth}
@@ -232,9 +276,9 @@ class _Grower:
             node["b"] = b
             node["t"] = self.layout.edges[f][b]
         else:
-            # The category block's threshold b is indicator b of the one-hot set.
-            node["f"] = n_num + b
-            node["c"] = b
+            category = int(h.categories[b])
+            node["f"] = n_num + category
+            node["c"] = category
         self.tree[nid] = node
         self._leaf(2 * nid + 1, depth + 1, float(gl), float(nl))
         self._leaf(2 * nid + 2, depth + 1, float(gr), float(nr))
@@ -251,40 +295,32 @@ class _Grower:
             self._leaf(nid, self.tree[nid]["depth"], g, n)
         children: list[int] = []
         can_grow = [nid for nid in open_now if self.tree[nid]["depth"] < spec.max_depth]
+        gains = {nid: _candidate_gains(hists[nid], spec.l2, self.min_rows) for nid in can_grow}
         if spec.kind == OBLIVIOUS and can_grow:
-            per_node = [_candidate_gains(hists[nid], spec.l2, 0, enforce_size=False) for nid in can_grow]
-            summed = []
-            for f in range(len(per_node[0])):
-                total = np.sum([c[f][1] for c in per_node], axis=0)
-                scale = np.sum([np.abs(c[f][1]) for c in per_node], axis=0)
-                summed.append((np.where(total > 1e-10 * scale, total, -np.inf),))
-            best = _best(summed)
-            if best is not None:
-                _, f, b = best
-                for nid, cands in zip(can_grow, per_node):
-                    _, _, gl, nl, gr, nr = cands[f]
-                    children += self._split(nid, f, b, gl[b], nl[b], gr[b], nr[b])
-        elif can_grow:
-            found = {}
-            for nid in can_grow:
-                cands = _candidate_gains(hists[nid], spec.l2, spec.min_rows_per_leaf, enforce_size=True)
-                best = _best(cands)
-                if best is not None:
-                    found[nid] = (best, cands)
-            order = sorted(found, key=lambda k: (-found[k][0][0], k))
-            for nid in order:
-                (_, f, b), cands = found[nid]
-                _, _, gl, nl, gr, nr = cands[f]
-                children += self._split(nid, f, b, gl[b], nl[b], gr[b], nr[b])
-        floor = 1 if spec.kind == OBLIVIOUS else 2 * max(spec.min_rows_per_leaf, 1)
+            best = _best([(best_shared([c[1] for c in block]),) for block in zip(*gains.values())])
+            splits = [] if best is None else [(nid, best) for nid in can_grow]
+        else:
+            found = {nid: best for nid in can_grow if (best := _best(gains[nid])) is not None}
+            splits = [(nid, found[nid]) for nid in sorted(found, key=lambda k: (-found[k][0], k))]
+        for nid, (_, f, b) in splits:
+            _, _, gl, nl, gr, nr = gains[nid][f]
+            children += self._split(nid, hists[nid], f, b, gl[b], nl[b], gr[b], nr[b])
+        floor = 1 if spec.kind == OBLIVIOUS else 2 * self.min_rows
         self.open = [
             c for c in children
             if self.tree[c]["depth"] < spec.max_depth and (spec.kind == OBLIVIOUS or self.tree[c]["n"] >= floor)
         ]
+        self.derived = {}
+        for nid, _ in splits:
+            less, more = sorted((2 * nid + 1, 2 * nid + 2), key=lambda c: self.tree[c]["n"])
+            if less in self.open and more in self.open:
+                self.derived[more] = hists[nid], less
         if not self.open:
             self._finish_tree()
 
     def _finish_tree(self):
+        leaves = [node for node in self.tree.values() if "v" in node]
+        self.root_total = sum(x["g"] - x["n"] * x["v"] for x in leaves), sum(x["n"] for x in leaves)
         clean = {}
         for nid, node in self.tree.items():
             if "f" in node:
@@ -325,54 +361,58 @@ HIST_SCHEMA = "m int, node int, f int, bin int, g double, n long"
 
 def _histograms(
     binned: DataFrame, growers: list[_Grower], n_num: int, has_cat: bool
-) -> dict:
+) -> dict[int, dict[int, _Hist]]:
     """One pass: {model index: {node: _Hist}} for the open leaves of every active model.
 
     Each task evaluates the latest finished trees and the growing tree on its rows with
     numpy and sums residuals per (leaf, feature, bin); Spark then adds the small
-    per-task histograms with a partial aggregation.
+    per-task histograms.
     """
     active = [g for g in growers if g.active]
     layout = active[0].layout
     sizes = [len(e) + 1 for e in layout.edges]
-    k = len(layout.category_names) if has_cat else 0
-    states = [
-        {
-            "index": g.index,
-            "base": g.model.base,
-            "trees": [_tree_arrays(t) for t in g.recent_trees],
-            "current": _tree_arrays(g.tree, set(g.open)),
-            "open": list(g.open),
-        }
-        for g in active
-    ]
-    partial = binned.mapInArrow(partial_histograms(states, n_num, sizes, k), HIST_SCHEMA)
+    states = [g.task_state() for g in active]
+    n_cat = layout.n_categories if has_cat else 0
+    partial = binned.mapInArrow(partial_histograms(states, n_num, sizes, n_cat), HIST_SCHEMA)
+    if has_cat:
+        # A task has few rows of any bin, so they are dealt as they are: all nodes' sums of a category meet.
+        partial = partial.repartition("f", "bin")
     hist = partial.groupBy("m", "node", "f", "bin").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
-    pdf = hist.toArrow().to_pandas()
-    out: dict[int, dict[int, _Hist]] = {}
+    if has_cat:
+        hist = hist.mapInArrow(best_categories(states, n_num), HIST_SCHEMA)
+    sums = hist.toArrow()
+    m, node, f, b, g, n = (sums[c].to_numpy() for c in ("m", "node", "f", "bin", "g", "n"))
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    for g in active:
-        out[g.index] = {}
-        part = pdf[pdf["m"] == g.index]
-        for nid, grp in part.groupby("node"):
-            f = grp["f"].to_numpy(np.int64)
-            b = grp["bin"].to_numpy(np.int64)
-            gs = grp["g"].to_numpy(np.float64)
-            ns = grp["n"].to_numpy(np.float64)
-            num = f < n_num
+    return {grower.index: _node_histograms(grower, m == grower.index, node, f, b, g, n, offsets) for grower in active}
+
+
+def _node_histograms(grower: _Grower, own, node, f, b, g, n, offsets) -> dict[int, _Hist]:
+    """The histograms of a model's open leaves that rows reach, those of larger siblings derived."""
+    n_num = len(offsets) - 1
+    categories = np.unique(b[own & (f == n_num)])
+    out: dict[int, _Hist] = {}
+    for nid in sorted(grower.open, key=lambda nid: nid in grower.derived):
+        here = own & (node == nid)
+        if nid in grower.derived:
+            parent, sibling = grower.derived[nid]
+            g_num, n_num_rows = parent.less(out.get(sibling))
+        else:
+            at = here & (f < n_num)
+            if not at.any():
+                continue
             flat_g, flat_n = np.zeros(offsets[-1]), np.zeros(offsets[-1])
-            np.add.at(flat_g, offsets[f[num]] + b[num], gs[num])
-            np.add.at(flat_n, offsets[f[num]] + b[num], ns[num])
-            cat = (~num) & (b >= 0) & (b < k)
-            g_cat, n_cat = np.zeros(k), np.zeros(k)
-            np.add.at(g_cat, b[cat], gs[cat])
-            np.add.at(n_cat, b[cat], ns[cat])
-            out[g.index][int(nid)] = _Hist(
-                [flat_g[offsets[i] : offsets[i + 1]] for i in range(len(sizes))],
-                [flat_n[offsets[i] : offsets[i + 1]] for i in range(len(sizes))],
-                g_cat,
-                n_cat,
-            )
+            flat_g[offsets[f[at]] + b[at]], flat_n[offsets[f[at]] + b[at]] = g[at], n[at]
+            g_num, n_num_rows = np.split(flat_g, offsets[1:-1]), np.split(flat_n, offsets[1:-1])
+        at = here & (f == n_num)
+        g_cat, n_cat = np.zeros(len(categories)), np.zeros(len(categories))
+        place = np.searchsorted(categories, b[at])
+        g_cat[place], n_cat[place] = g[at], n[at]
+        if grower.spec.kind != OBLIVIOUS:
+            # Only the categories sent for this leaf have their sums.
+            keep = n_cat > 0
+            out[nid] = _Hist(g_num, n_num_rows, categories[keep], g_cat[keep], n_cat[keep])
+        else:
+            out[nid] = _Hist(g_num, n_num_rows, categories, g_cat, n_cat)
     return out
 
 
@@ -414,14 +454,14 @@ def make_layout(
     train: DataFrame,
     numeric: list[str],
     category: str | None = None,
-    category_names: list[str] | None = None,
+    n_categories: int = 0,
     edges: list[list[float]] | None = None,
 ) -> FeatureLayout:
     return FeatureLayout(
         numeric=list(numeric),
         edges=edges if edges is not None else quantile_edges(train, numeric),
         category=category,
-        category_names=list(category_names or []),
+        n_categories=n_categories,
     )
 
 
@@ -434,7 +474,7 @@ def fit_boosters(
     try:
         stats = binned.agg(F.avg("label").alias("mean"), F.count(F.lit(1)).alias("n")).first()
         base = float(stats["mean"]) if stats["n"] else 0.0
-        growers = [_Grower(i, s, layout, base) for i, s in enumerate(specs)]
+        growers = [_Grower(i, s, layout, base, stats["n"]) for i, s in enumerate(specs)]
         while any(g.active for g in growers):
             if any(g.active and len(g.recent_trees) >= STORE_EVERY for g in growers):
                 before, binned = binned, _store_predictions(binned, growers, layout)

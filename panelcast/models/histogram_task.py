@@ -1,6 +1,6 @@
 """Task-side histogram code of the boosters, run inside ``mapInArrow``.
 
-This module is shipped to executors by value (it only needs numpy and pandas),
+This module is shipped to executors by value (it only needs numpy and pyarrow),
 so a cluster does not have to install the package for training to run.
 """
 
@@ -82,92 +82,158 @@ def stored_predictions(states, n_num: int, has_cat: bool):
     return run
 
 
+def array_predictions(base: float, trees: list[dict[str, np.ndarray]]):
+    """Function for an Arrow UDF that scores rows of raw feature columns, all rows of a batch at once."""
+
+    def run(*columns):
+        import pyarrow as pa
+
+        # Missing values become NaN, which no threshold covers and no category equals.
+        x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.float64) for c in columns])
+        rows, total = np.arange(len(x)), np.full(len(x), base)
+        for tree in trees:
+            at = np.zeros(len(x), np.int64)
+            while (inner := (column := tree["column"][at]) >= 0).any():
+                value, limit = x[rows, column], tree["limit"][at]
+                right = np.where(tree["cat"][at], value == limit, ~(value <= limit))
+                at = np.where(inner, 2 * at + 1 + right, at)
+            total += tree["value"][at]
+        return pa.array(total)
+
+    return run
+
+
+def split_gains(gl, nl, gt, nt, l2: float, min_rows: int):
+    """Gain of splits that leave ``gl`` over ``nl`` rows on the left, and the same without the useless ones.
+
+    Useless splits (no gain beyond rounding, or a side of fewer than ``min_rows`` rows) get
+    minus infinity.
+    """
+
+    def score(g, n):
+        d = n + l2
+        return np.where(d > 0, g * g / np.where(d > 0, d, 1.0), 0.0)
+
+    left, right, parent = score(gl, nl), score(gt - gl, nt - nl), score(gt, nt)
+    gain = left + right - parent
+    useful = (gain > 1e-10 * (np.abs(left) + np.abs(right) + np.abs(parent))) & (nl >= min_rows) & (nt - nl >= min_rows)
+    return gain, np.where(useful, gain, -np.inf)
+
+
+def best_shared(gains: list[np.ndarray]) -> np.ndarray:
+    """Summed gain of splits that several nodes make together; useless ones get minus infinity."""
+    total, scale = np.sum(gains, axis=0), np.sum(np.abs(gains), axis=0)
+    return np.where(total > 1e-10 * scale, total, -np.inf)
+
+
+def _counts(m: int, nodes: np.ndarray, features: np.ndarray, bins: np.ndarray, g: np.ndarray, n: np.ndarray):
+    import pyarrow as pa
+
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.full(len(g), m, np.int32)),
+            pa.array(nodes.astype(np.int32)),
+            pa.array(features.astype(np.int32)),
+            pa.array(bins.astype(np.int32)),
+            pa.array(g),
+            pa.array(n.astype(np.int64)),
+        ],
+        names=["m", "node", "f", "bin", "g", "n"],
+    )
+
+
 def partial_histograms(states, n_num: int, sizes: list[int], n_cat: int):
-    """Per-partition histogram function for ``mapInArrow`` (numpy inside the task)."""
-    import pandas as pd
+    """Per-partition histogram function for ``mapInArrow`` (numpy inside the task).
 
+    Categories are counted for every open node, numeric features only for the ``counted``
+    ones: the driver derives the others.
+    """
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     total_bins = int(offsets[-1])
 
-    def run(batches):
-        import pyarrow as pa
+    def add(found, key, idx, residual, length):
+        # Without any rows, numpy counts in whole numbers.
+        g = np.bincount(idx, weights=residual, minlength=length).astype(np.float64)
+        n = np.bincount(idx, minlength=length)
+        if key in found:
+            found[key][0] += g
+            found[key][1] += n
+        else:
+            found[key] = [g, n]
 
-        acc = {}
+    def run(batches):
+        found = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            names = batch.schema.names
-            label = batch.column(names.index("label")).to_numpy(zero_copy_only=False).astype(np.float64)
+            label = batch.column(batch.schema.names.index("label")).to_numpy(zero_copy_only=False).astype(np.float64)
             bins, cats = _bins_and_categories(batch, n_num, n_cat > 0)
             for st in states:
-                res = label - _predictions(st, batch, bins, cats)
+                residual = label - _predictions(st, batch, bins, cats)
                 leaf = st["current"]["leaf_id"][leaf_positions(st["current"], bins, cats)]
-                open_ids = st["open"]
-                slot_of = np.full(max(open_ids) + 1, -1, np.int64)
-                slot_of[open_ids] = np.arange(len(open_ids))
-                ok = leaf >= 0
-                slot = slot_of[leaf[ok]]
-                r = res[ok]
-                b = bins[ok]
-                key_base = slot * total_bins
-                idx = (key_base[:, None] + offsets[:-1][None, :] + b).ravel()
-                w = np.repeat(r, n_num)
-                length = len(open_ids) * total_bins
-                g = np.bincount(idx, weights=w, minlength=length)
-                c = np.bincount(idx, minlength=length).astype(np.float64)
-                prev = acc.get(st["index"])
+                slots = np.full(max(st["open"]) + 2, -1, np.int64)
+                slots[st["counted"]] = np.arange(len(st["counted"]))
+                here = slots[leaf] >= 0
+                idx = (slots[leaf[here]] * total_bins)[:, None] + offsets[:-1][None, :] + bins[here]
+                add(found, (st["index"], False), idx.ravel(), np.repeat(residual[here], n_num), len(st["counted"]) * total_bins)
                 if n_cat:
-                    cm = cats[ok]
-                    valid = cm >= 0
-                    cidx = slot[valid] * n_cat + cm[valid]
-                    gc = np.bincount(cidx, weights=r[valid], minlength=len(open_ids) * n_cat)
-                    cc = np.bincount(cidx, minlength=len(open_ids) * n_cat).astype(np.float64)
-                else:
-                    gc = cc = np.zeros(0)
-                if prev is None:
-                    acc[st["index"]] = [g, c, gc, cc]
-                else:
-                    prev[0] += g
-                    prev[1] += c
-                    prev[2] += gc
-                    prev[3] += cc
-        frames = []
-        feat_of_bin = np.repeat(np.arange(n_num), sizes)
-        bin_of_bin = np.concatenate([np.arange(s) for s in sizes]) if sizes else np.zeros(0, np.int64)
+                    slots[st["open"]] = np.arange(len(st["open"]))
+                    here = (slots[leaf] >= 0) & (cats >= 0)
+                    idx = slots[leaf[here]] * n_cat + cats[here]
+                    add(found, (st["index"], True), idx, residual[here], len(st["open"]) * n_cat)
+        feature_of, bin_of = np.repeat(np.arange(n_num), sizes), np.arange(total_bins) - np.repeat(offsets[:-1], sizes)
         for st in states:
-            if st["index"] not in acc:
-                continue
-            g, c, gc, cc = acc[st["index"]]
-            open_ids = np.asarray(st["open"], np.int64)
-            nz = np.nonzero(c)[0]
-            frames.append(
-                pd.DataFrame(
-                    {
-                        "m": np.full(len(nz), st["index"], np.int32),
-                        "node": open_ids[nz // total_bins].astype(np.int32),
-                        "f": feat_of_bin[nz % total_bins].astype(np.int32),
-                        "bin": bin_of_bin[nz % total_bins].astype(np.int32),
-                        "g": g[nz],
-                        "n": c[nz].astype(np.int64),
-                    }
-                )
-            )
-            if n_cat:
-                nzc = np.nonzero(cc)[0]
-                frames.append(
-                    pd.DataFrame(
-                        {
-                            "m": np.full(len(nzc), st["index"], np.int32),
-                            "node": open_ids[nzc // n_cat].astype(np.int32),
-                            "f": np.full(len(nzc), n_num, np.int32),
-                            "bin": (nzc % n_cat).astype(np.int32),
-                            "g": gc[nzc],
-                            "n": cc[nzc].astype(np.int64),
-                        }
-                    )
-                )
-        if frames:
-            out = pd.concat(frames, ignore_index=True)
-            yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+            if (st["index"], False) in found:
+                g, n = found[st["index"], False]
+                at = np.flatnonzero(n)
+                node, b = np.asarray(st["counted"])[at // total_bins], at % total_bins
+                yield _counts(st["index"], node, feature_of[b], bin_of[b], g[at], n[at])
+            if (st["index"], True) in found:
+                g, n = found[st["index"], True]
+                at = np.flatnonzero(n)
+                node = np.asarray(st["open"])[at // n_cat]
+                yield _counts(st["index"], node, np.full(len(at), n_num), at % n_cat, g[at], n[at])
+
+    return run
+
+
+def best_categories(states, n_num: int):
+    """Function for ``mapInArrow`` that leaves of a partition's categories only the best to split off.
+
+    All nodes' sums of a category must lie in one partition. Sums of numeric features pass.
+    """
+
+    def best(st, node, category, g, n):
+        """Rows of the categories that are the best for one of the model's nodes, or for all together."""
+        gains = np.zeros(len(g)), np.zeros(len(g))
+        for nid, (gt, nt) in st["totals"].items():
+            at = node == nid
+            gains[0][at], gains[1][at] = split_gains(gt - g[at], nt - n[at], gt, nt, st["l2"], st["min_rows"])
+        if not st["shared"]:
+            # Rows are in category order, so the first of equally good ones has the lowest code.
+            places = [np.flatnonzero(node == nid) for nid in st["totals"]]
+            return [at[np.argmax(gains[1][at])] for at in places if len(at)]
+        codes, place = np.unique(category, return_inverse=True)
+        if not len(codes):
+            return []
+        return np.flatnonzero(place == np.argmax(np.bincount(place, weights=gains[0])))
+
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        held = []
+        for batch in batches:
+            numeric = pc.less(batch.column(2), n_num)
+            yield batch.filter(numeric)
+            held.append(batch.filter(pc.invert(numeric)))
+        if not held:
+            return
+        sums = pa.Table.from_batches(held).sort_by("bin").combine_chunks()
+        m, node, category, g, n = (sums[c].to_numpy() for c in ("m", "node", "bin", "g", "n"))
+        for st in states:
+            own = np.flatnonzero(m == st["index"])
+            rows = own[best(st, node[own], category[own], g[own], n[own])] if len(own) else own
+            yield from sums.take(pa.array(rows, pa.int64())).to_batches()
 
     return run

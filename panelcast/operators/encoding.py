@@ -13,7 +13,11 @@ and all-zero one-hot indicators.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.ml.feature import OneHotEncoder, VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import global_rank
@@ -68,23 +72,25 @@ def encode(
     return joined
 
 
-def indicator_names(values: list[str], prefix: str = "district") -> list[str]:
-    """``<prefix>_<value>`` per value, made unique under case-insensitive resolution."""
-    names, seen = [], set()
-    for i, v in enumerate(values):
-        name = f"{prefix}_{v}"
-        if name.lower() in seen:
-            name = f"{name}__{i}"
-        seen.add(name.lower())
-        names.append(name)
-    return names
-
-
-def indicators(column: Column, prefix: str = "district") -> Column:
-    """The indicators of a category as a sparse map: the one that is set, by name; all others are 0.
+def with_indicators(
+    df: DataFrame, dictionary: DataFrame, column: str = "district", name: str = "indicators"
+) -> DataFrame:
+    """Add the 0/1 indicators of all values of ``column`` as one sparse vector.
 
-    A category may have any number of values. Null sets no indicator.
+    The vector's slots are named ``<column>_<value>``, in the order of the dictionary's codes; the
+    names are part of the column's metadata, as in every ``pyspark.ml`` stage. A value that the
+    dictionary lacks has a null vector.
     """
-    return F.when(column.isNotNull(), F.create_map(F.concat(F.lit(f"{prefix}_"), column), F.lit(1))).otherwise(
-        F.create_map().cast("map<string,int>")
-    )
+    values = dictionary.orderBy("code").select(column).toLocalIterator()
+    slots = {"ml_attr": {"type": "nominal", "vals": [f"{column}_{row[0]}" for row in values]}}
+    coded = encode(df, dictionary, column, "_code")
+    coded = coded.withColumn("_code", F.col("_code").cast("double").alias("_code", metadata=slots))
+    one_hot = OneHotEncoder(inputCols=["_code"], outputCols=[name], dropLast=False)
+    return one_hot.fit(coded).transform(coded).drop("_code")
+
+
+def indicator_columns(df: DataFrame, names: Sequence[str], indicators: str = "indicators") -> DataFrame:
+    """Add the indicators called ``names`` as columns of their own that hold 0 or 1."""
+    chosen = VectorSlicer(inputCol=indicators, outputCol="_chosen", names=list(names)).transform(df)
+    values = vector_to_array("_chosen")
+    return chosen.withColumns({name: values[i].cast("int") for i, name in enumerate(names)}).drop("_chosen")

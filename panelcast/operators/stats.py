@@ -12,10 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.encoding import bounded_broadcast
-
-
-INF = float("inf")
+from panelcast.operators.comoments import comoments, correlations
 
 
 def quote(name: str) -> str:
@@ -32,95 +29,16 @@ def string_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def pairwise_correlation(
-    df: DataFrame,
-    columns: Sequence[str],
-    pairs: Sequence[tuple[str, str]],
-    group: str | None = None,
-) -> DataFrame:
-    """Pearson correlation of column pairs, overall or per ``group``, in long form.
-
-    Two passes of plain aggregates: column means (with min, max and count), then
-    sums of products of mean-centred values, which keeps the precision that the
-    one-pass sum-of-products formula loses for columns with a large mean. The
-    result is null when either column is constant (min = max) or infinite, or
-    when fewer than two rows exist; the diagonal is exactly 1 otherwise.
-
-    Wide expressions are passed as SQL text, so a large column set costs one
-    call into the JVM rather than one per expression.
-
-    Returns ``(group?, feature_a, feature_b, n, corr)``, one row per pair (and group).
-    """
-    cols = list(columns)
-    idx = {c: i for i, c in enumerate(cols)}
-    keys = [quote(group)] if group else []
-    stat_exprs = ["count(1) AS _n"]
-    for i, c in enumerate(cols):
-        x = f"CAST({quote(c)} AS DOUBLE)"
-        stat_exprs += [f"avg({x}) AS _mean{i}", f"min({x}) AS _min{i}", f"max({x}) AS _max{i}"]
-    if group:
-        stats = df.groupBy(group).agg(*[F.expr(e) for e in stat_exprs]).checkpoint()
-        means = bounded_broadcast(stats.select(group, *[f"_mean{i}" for i in range(len(cols))]))
-        centred = df.join(means, group, "inner").selectExpr(
-            *keys, *[f"CAST({quote(c)} AS DOUBLE) - _mean{i} AS _d{i}" for i, c in enumerate(cols)]
-        )
-    else:
-        # One aggregated row, bounded by the number of columns.
-        row = df.selectExpr(*stat_exprs).first()
-        centred = df.selectExpr(
-            *[f"CAST({quote(c)} AS DOUBLE) - {double_literal(row[f'_mean{i}'])} AS _d{i}" for i, c in enumerate(cols)]
-        )
-    needed = sorted({(min(idx[a], idx[b]), max(idx[a], idx[b])) for a, b in pairs} | {(i, i) for i in range(len(cols))})
-    sums = [f"sum(_d{i} * _d{j}) AS _s{i}_{j}" for i, j in needed]
-    if group:
-        wide = stats.join(centred.groupBy(group).agg(*[F.expr(e) for e in sums]), group, "inner")
-
-        def stat(name):
-            return name
-
-    else:
-        wide = centred.selectExpr(*sums)
-
-        def stat(name):
-            return str(int(row[name])) if name == "_n" else double_literal(row[name])
-
-    args = []
-    for a, b in pairs:
-        i, j = idx[a], idx[b]
-        lo, hi = min(i, j), max(i, j)
-        args += [
-            string_literal(a),
-            string_literal(b),
-            "true" if i == j else "false",
-            f"_s{lo}_{hi}",
-            f"_s{i}_{i}",
-            f"_s{j}_{j}",
-            f"CAST({stat(f'_min{i}')} AS DOUBLE)",
-            f"CAST({stat(f'_max{i}')} AS DOUBLE)",
-            f"CAST({stat(f'_min{j}')} AS DOUBLE)",
-            f"CAST({stat(f'_max{j}')} AS DOUBLE)",
-        ]
-    long = wide.selectExpr(
-        *keys,
-        f"CAST({stat('_n')} AS BIGINT) AS n",
-        f"stack({len(pairs)}, {', '.join(args)}) "
-        "AS (feature_a, feature_b, diag, s_ab, s_aa, s_bb, min_a, max_a, min_b, max_b)",
-    )
-
-    def varying(lo_col, hi_col):
-        return (F.col(lo_col) > F.lit(-INF)) & (F.col(hi_col) < F.lit(INF)) & (F.col(lo_col) < F.col(hi_col))
-
-    ok = (F.col("n") >= 2) & varying("min_a", "max_a") & varying("min_b", "max_b")
-    raw = F.try_divide(F.col("s_ab"), F.sqrt(F.col("s_aa") * F.col("s_bb")))
-    value = F.when(F.col("diag"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    return long.select(*([group] if group else []), "feature_a", "feature_b", "n", F.when(ok, value).alias("corr"))
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Long Pearson matrix ``(feature_a, feature_b, corr)``: every ordered pair once."""
-    cols = list(columns)
-    pairs = [(a, b) for a in cols for b in cols]
-    return pairwise_correlation(df, cols, pairs).select("feature_a", "feature_b", "corr")
+    moments = comoments(df.withColumn("_all", F.lit(0)), columns, "_all")
+    return matrix_of(moments, columns)
+
+
+def matrix_of(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The Pearson matrix of the ``columns`` that a single record of ``comoments`` describes."""
+    pairs = [(a, b) for a in columns for b in columns]
+    return correlations(moments, columns, pairs).select("feature_a", "feature_b", "corr")
 
 
 def rank_by_correlation(matrix: DataFrame, target: str) -> DataFrame:
@@ -135,8 +53,9 @@ def correlation_by_group(
     df: DataFrame, group: str, features: Sequence[str], target: str
 ) -> DataFrame:
     """Per-group correlation of each feature with ``target`` and the group's row count."""
-    long = pairwise_correlation(df, [*features, target], [(f, target) for f in features], group)
-    return long.select(group, F.col("feature_a").alias("feature"), F.col("n").alias("n_rows"), "corr")
+    columns = [*features, target]
+    long = correlations(comoments(df, columns, group), columns, [(f, target) for f in features])
+    return long.select(F.col("group").alias(group), F.col("feature_a").alias("feature"), F.col("n").alias("n_rows"), "corr")
 
 
 def feature_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,26 +9,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.comoments import comoments, overall, with_group_value
 from panelcast.operators.metrics import regression_metrics as metrics_of
+from panelcast.operators.ranking import global_rank
 from panelcast.operators.stats import (
     approx_distinct,
     approx_quantiles,
     correlation_by_group,
-    correlation_matrix as corr_matrix,
     feature_summary as summary_of,
+    matrix_of,
     rank_by_correlation,
     target_profile,
 )
 from panelcast.plans.common import curated, raw_readings
 from panelcast.plans.features import EXPLORATORY_COLUMNS, FEATURE_TABLE_SQL, calendar_rows, feature_set
+from panelcast.session import checkpoint_dir
 
 TARGET = "pm2_5"
-DISTRICT_FEATURES = [c for c in EXPLORATORY_COLUMNS if c not in ("district_code", TARGET)]
+# The district's code comes first among the exploratory columns.
+MEASURED_COLUMNS = EXPLORATORY_COLUMNS[1:]
+DISTRICT_FEATURES = [c for c in MEASURED_COLUMNS if c != TARGET]
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of every ordered pair of the eighteen exploratory columns."""
-    return corr_matrix(feature_set(spark, data_dir).table, EXPLORATORY_COLUMNS)
+    """Pearson correlation of every ordered pair of the eighteen exploratory columns.
+
+    One pass condenses the readings per district. A district's code is the same in all its
+    rows, so it joins the other columns when the districts are merged.
+    """
+    checkpoint_dir(spark)
+    moments = comoments(calendar_rows(spark, data_dir), MEASURED_COLUMNS, "district").checkpoint()
+    coded = global_rank(moments, [F.col("group").asc()], "code")
+    return matrix_of(overall(with_group_value(coded, "code")), EXPLORATORY_COLUMNS)
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +49,7 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation_by_group(feature_set(spark, data_dir).table, "district", DISTRICT_FEATURES, TARGET)
+    return correlation_by_group(calendar_rows(spark, data_dir), "district", DISTRICT_FEATURES, TARGET)
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 The feature table is the one input that every model trains and scores on:
 curated site-hour rows with lags, dropped where anything is missing, plus
 calendar and cyclical terms, the alphabetical district code and the
-chronological split. The complete rows are checkpointed once, because both the
-dictionary fit and the encoding read them.
+chronological split. The complete rows are stored once, by site and in time order,
+because both the dictionary fit and the encoding read them.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from panelcast.operators.encoding import (
     FREQUENCY,
     encode,
     fit_dictionary,
-    indicators,
+    with_indicators,
 )
 from panelcast.operators.panel import add_calendar, add_cyclical, add_split, lagged_complete
 from panelcast.plans.common import SCORE, curated
 from panelcast.plans.curation import COMPLETE_SQL, CURATED_SQL, LAG_COLUMNS
 from panelcast.session import checkpoint_dir, new_run_dir
 from panelcast.sources.schemas import CURATED_COLUMNS, MEASURES
+from panelcast.sources.series_store import store_series
 
 FEATURE_TABLE_COLUMNS = [
     "site_id",
@@ -103,8 +104,8 @@ class FeatureSet:
 
 
 def complete_rows(curated_rows: DataFrame) -> DataFrame:
-    """Lagged complete rows, checkpointed so later stages read them once."""
-    return lagged_complete(curated_rows).checkpoint()
+    """Lagged complete rows, stored so that later stages need no exchange for their series."""
+    return store_series(curated_rows, f"{new_run_dir(curated_rows.sparkSession, 'series')}/complete", lagged_complete)
 
 
 def calendar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +133,10 @@ def write_feature_table(features: FeatureSet, path: str) -> DataFrame:
 
 
 def stored_feature_set(curated_rows: DataFrame, write_to: str | None = None) -> FeatureSet:
-    """Feature set of curated readings; written and re-read when a path is given."""
+    """Feature set of curated readings; its table is written and re-read when a path is given."""
     fs = build_feature_set(curated_rows.sparkSession, curated_rows)
     if write_to:
         fs.table = write_feature_table(fs, write_to)
-    else:
-        fs.table = fs.table.checkpoint()
     return fs
 
 
@@ -175,9 +174,13 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete reading with its district's indicator; indicators that are 0 are left out of the map."""
-    complete = lagged_complete(curated(spark, data_dir))
-    return complete.select(*CURATED_COLUMNS, *LAG_COLUMNS, indicators(F.col("district")).alias("indicators"))
+    """Every complete reading with the 0/1 indicators of all districts, ``district_<value>`` by name.
+
+    ``operators.encoding.indicator_columns`` makes any of them a column of its own.
+    """
+    complete = complete_rows(curated(spark, data_dir))
+    dictionary = fit_dictionary(complete, "district", ALPHABETICAL)
+    return with_indicators(complete, dictionary).select(*CURATED_COLUMNS, *LAG_COLUMNS, "indicators")
 
 
 def encode_new_districts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ table: ``frequency`` puts the frequency-ordered code in as a plain number
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,12 +27,13 @@ from panelcast.models.boosting import (
 )
 from panelcast.models.mllib_gbt import fit_gbt, score_gbt
 from panelcast.models.splits import exact_best_splits
-from panelcast.operators.encoding import encode, indicator_names
+from panelcast.operators.encoding import encode
+from panelcast.operators.ingest import union_all
 from panelcast.operators.metrics import regression_metrics, rounded_report
 from panelcast.operators.stats import quote, string_literal
 from panelcast.plans.common import MODEL_SPECS, READINGS
 from panelcast.plans.features import BASE_FEATURES, LABEL_FEATURES, FeatureSet, feature_set, with_frequency_code
-from panelcast.session import new_run_dir
+from panelcast.session import at_once, new_run_dir
 from panelcast.sources.tables import read_model_specs, table_path
 
 ONE_HOT, FREQUENCY = "one_hot", "frequency"
@@ -47,7 +49,6 @@ class TrainingSet:
 
     features: FeatureSet
     rows: DataFrame
-    category_names: list[str]
 
     @property
     def train(self) -> DataFrame:
@@ -63,9 +64,7 @@ def training_set(spark: SparkSession, data_dir: str, write_to: str | None = None
 
 
 def coded_training_set(fs: FeatureSet) -> TrainingSet:
-    rows = with_frequency_code(fs, FREQ_COLUMN).checkpoint()
-    values = [r["district"] for r in fs.alphabetical.orderBy("code").select("district").collect()]
-    return TrainingSet(fs, rows, indicator_names(values))
+    return TrainingSet(fs, with_frequency_code(fs, FREQ_COLUMN))
 
 
 def numeric_features(encoding: str) -> list[str]:
@@ -81,7 +80,7 @@ def model_specs(spark: SparkSession, data_dir: str) -> dict[str, BoosterSpec]:
 def layout_for(ts: TrainingSet, encoding: str, edges: list[list[float]] | None = None) -> FeatureLayout:
     numeric = numeric_features(encoding)
     if encoding == ONE_HOT:
-        return make_layout(ts.train, numeric, "district_code", ts.category_names, edges)
+        return make_layout(ts.train, numeric, "district_code", ts.features.n_categories, edges)
     return make_layout(ts.train, numeric, edges=edges)
 
 
@@ -101,26 +100,31 @@ class Trained:
 
 
 def train_models(ts: TrainingSet, specs: list[BoosterSpec], encoding: str) -> list[Trained]:
-    """Fit every spec on the same train rows; histogram boosters share their passes."""
+    """Fit every spec on the same train rows; histogram boosters share their passes.
+
+    Spark's own booster is fitted at the same time, as its jobs do not depend on the others.
+    """
     fitted = _fit(ts, specs, encoding)
     return [fitted[s.name] for s in specs]
 
 
 def _fit(ts: TrainingSet, specs: list[BoosterSpec], encoding: str) -> dict[str, Trained]:
-    hist_specs = [s for s in specs if s.kind in KINDS]
-    out: dict[str, Trained] = {}
-    if hist_specs:
-        layout = layout_for(ts, encoding)
-        for spec, model in zip(hist_specs, fit_boosters(ts.train, LABEL, layout, hist_specs)):
-            out[spec.name] = Trained(spec, encoding, booster=model)
-    for spec in specs:
-        if spec.kind == MLLIB_KIND:
-            category = "district_code" if encoding == ONE_HOT else None
-            pipe = fit_gbt(ts.train, spec, numeric_features(encoding), LABEL, category)
-            out[spec.name] = Trained(spec, encoding, pipeline=pipe)
-        elif spec.kind not in KINDS:
-            raise ValueError(f"unknown model kind {spec.kind!r}")
-    return out
+    unknown = {s.kind for s in specs} - {*KINDS, MLLIB_KIND}
+    if unknown:
+        raise ValueError(f"unknown model kinds {sorted(unknown)}")
+
+    def boosters(chosen: list[BoosterSpec]) -> list[Trained]:
+        models = fit_boosters(ts.train, LABEL, layout_for(ts, encoding), chosen)
+        return [Trained(spec, encoding, booster=model) for spec, model in zip(chosen, models)]
+
+    def distributed_gbt(spec: BoosterSpec) -> list[Trained]:
+        category = "district_code" if encoding == ONE_HOT else None
+        return [Trained(spec, encoding, pipeline=fit_gbt(ts.train, spec, numeric_features(encoding), LABEL, category))]
+
+    fits = [functools.partial(distributed_gbt, s) for s in specs if s.kind == MLLIB_KIND]
+    if hist_specs := [s for s in specs if s.kind in KINDS]:
+        fits.append(functools.partial(boosters, hist_specs))
+    return {trained.spec.name: trained for group in at_once(ts.rows.sparkSession, fits) for trained in group}
 
 
 def scored_rows(trained: Trained, rows: DataFrame) -> DataFrame:
@@ -215,24 +219,14 @@ def compare_model_rows(spark: SparkSession, data_dir: str, ts: TrainingSet | Non
     """Every configured model on the one-hot features: test MAE, MSE, RMSE and R2."""
     ts = ts or training_set(spark, data_dir)
     specs = list(model_specs(spark, data_dir).values())
-    frames = []
-    for trained in train_models(ts, specs, ONE_HOT):
-        m = regression_metrics(scored_rows(trained, ts.test), "actual", "prediction")
-        frames.append(
-            m.select(
-                F.lit(trained.spec.name).alias("model_name"),
-                F.lit(trained.spec.kind).alias("kind"),
-                "n_rows",
-                "mae",
-                "mse",
-                "rmse",
-                "r2",
-            )
+    scored = [
+        scored_rows(trained, ts.test).select(
+            F.lit(trained.spec.name).alias("model_name"), F.lit(trained.spec.kind).alias("kind"), "actual", "prediction"
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.checkpoint()
+        for trained in train_models(ts, specs, ONE_HOT)
+    ]
+    errors = regression_metrics(union_all(scored), "actual", "prediction", by=["model_name", "kind"])
+    return errors.select("model_name", "kind", "n_rows", "mae", "mse", "rmse", "r2").checkpoint()
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sources and sinks: explicit-schema readers for both feed dialects and the CSV form."""
 
+from panelcast.sources.csv_files import read_readings_csv, write_readings_csv
 from panelcast.sources.schemas import (
     CURATED_COLUMNS,
     FEED_RENAMES,
@@ -12,9 +13,7 @@ from panelcast.sources.tables import (
     read_feed,
     read_model_specs,
     read_readings,
-    read_readings_csv,
     table_path,
-    write_readings_csv,
 )
 
 __all__ = [

@@ -1,4 +1,4 @@
-"""Readers for the collection tables stored as Parquet, and the CSV dialect.
+"""Readers for the collection tables stored as Parquet.
 
 All readers apply an explicit schema, so Spark prunes columns and pushes
 filters into the scan and never spends a pass on type inference.
@@ -7,19 +7,8 @@ filters into the scan and never spends a pass on type inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from panelcast.sources.schemas import (
-    CSV_HEADER_TO_CANONICAL,
-    MODEL_SPECS_SCHEMA,
-    RAW_FEED_SCHEMA,
-    RAW_READINGS_SCHEMA,
-    SECOND_CSV_HEADER_TO_CANONICAL,
-)
-
-# Every known CSV header name; the dialects share no name for different columns.
-CSV_NAMES = CSV_HEADER_TO_CANONICAL | SECOND_CSV_HEADER_TO_CANONICAL
+from panelcast.sources.schemas import MODEL_SPECS_SCHEMA, RAW_FEED_SCHEMA, RAW_READINGS_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,54 +27,3 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def read_model_specs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_SPECS_SCHEMA).parquet(path)
-
-
-def csv_schema(header: list[str]) -> T.StructType:
-    """Types of delivered CSV columns, in the order of their header; unknown columns are text."""
-    canonical = {f.name: f.dataType for f in RAW_READINGS_SCHEMA.fields}
-    kinds = {name: canonical[own] for name, own in CSV_NAMES.items()}
-    return T.StructType([T.StructField(name, kinds.get(name, T.StringType()), True) for name in header])
-
-
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV files of either dialect, typed and renamed to canonical names.
-
-    Columns are found by header name, in any order; those that the files lack (such as
-    ``site_id`` or ``collected_at``) are null. Day and hour stay text; parsing them is the
-    ingest step's job.
-    """
-    header = spark.read.option("header", "true").csv(path).columns
-    raw = (
-        spark.read.schema(csv_schema(header))
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .option("nanValue", "NaN")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-    renamed = raw.withColumnsRenamed(CSV_NAMES)
-    return renamed.select(
-        [
-            F.col(f.name) if f.name in renamed.columns else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in RAW_READINGS_SCHEMA.fields
-        ]
-    )
-
-
-def write_readings_csv(df: DataFrame, path: str) -> None:
-    """Write canonical raw readings as the first provider's headered CSV files."""
-    inverse = {v: k for k, v in CSV_HEADER_TO_CANONICAL.items()}
-    out = df.select([F.col(c).alias(inverse[c]) for c in CSV_HEADER_TO_CANONICAL.values()])
-    (
-        out.write.mode("errorifexists")
-        .option("header", "true")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )

@@ -63,7 +63,7 @@ def _planted(spark, n=3000, seed=1):
 
 def test_planted_signal_and_category_are_recovered(spark):
     df = _planted(spark)
-    layout = make_layout(df, ["x1", "x2"], category="cat", category_names=["c_a", "c_b", "c_c"])
+    layout = make_layout(df, ["x1", "x2"], category="cat", n_categories=3)
     specs = [BoosterSpec(k, k, n_trees=40, learning_rate=0.3, max_depth=3, l2=1.0, min_rows_per_leaf=5)
              for k in ("leafwise", "depthwise", "oblivious")]
     for model in fit_boosters(df, "y", layout, specs):
@@ -87,7 +87,7 @@ def test_training_error_never_rises(spark):
 
 def test_stored_predictions_do_not_change_the_trees(spark, monkeypatch):
     df = _planted(spark, 800, 3)
-    layout = make_layout(df, ["x1", "x2"], category="cat", category_names=["c_a", "c_b", "c_c"])
+    layout = make_layout(df, ["x1", "x2"], category="cat", n_categories=3)
     specs = [BoosterSpec("a", "leafwise", n_trees=7, min_rows_per_leaf=5), BoosterSpec("b", "oblivious", n_trees=4, l2=3.0)]
     found = []
     for every in (2, 100):
@@ -97,6 +97,88 @@ def test_stored_predictions_do_not_change_the_trees(spark, monkeypatch):
     assert np.allclose(*found, rtol=1e-12)
 
 
+def plain_boosting(bins, cats, n_categories, y, spec):
+    """Predictions of depthwise trees grown one node at a time, each from all of its rows."""
+    pred = np.full(len(y), y.mean())
+    for _ in range(spec.n_trees):
+        residual, nodes = y - pred, [(np.arange(len(y)), 0)]
+        while nodes:
+            rows, depth = nodes.pop()
+            r, best = residual[rows], None
+            tests = [(bins[rows, f] <= b) for f in range(bins.shape[1]) for b in range(bins[:, f].max())]
+            tests += [cats[rows] != c for c in range(n_categories)]
+            for left in tests if depth < spec.max_depth else []:
+                if min(left.sum(), (~left).sum()) >= spec.min_rows_per_leaf:
+                    parts = [r[left].sum() ** 2 / (left.sum() + spec.l2), r[~left].sum() ** 2 / ((~left).sum() + spec.l2)]
+                    gain = sum(parts) - r.sum() ** 2 / (len(r) + spec.l2)
+                    if gain > 1e-10 * sum(parts) and (best is None or gain > best[0] + 1e-9):
+                        best = gain, left
+            if best:
+                nodes += [(rows[best[1]], depth + 1), (rows[~best[1]], depth + 1)]
+            else:
+                pred[rows] += spec.learning_rate * r.sum() / (len(r) + spec.l2)
+    return pred
+
+
+def test_trees_equal_those_grown_from_all_rows(spark):
+    df = _planted(spark, 600, 11)
+    edges = [[2.0, 4.0, 6.0, 8.0], [1.0, 5.0]]
+    spec = BoosterSpec("p", "depthwise", n_trees=6, learning_rate=0.3, max_depth=3, l2=1.0, min_rows_per_leaf=7)
+    layout = make_layout(df, ["x1", "x2"], category="cat", n_categories=3, edges=edges)
+    pdf = fit_booster(df, "y", layout, spec).transform(df, "p").toPandas()
+    bins = np.column_stack([np.searchsorted(e, pdf[x]) for e, x in zip(edges, ["x1", "x2"])])
+    assert np.allclose(pdf.p, plain_boosting(bins, pdf.cat.to_numpy(), 3, pdf.y.to_numpy(), spec))
+
+
+@pytest.mark.parametrize("kind", ["depthwise", "oblivious"])
+def test_driver_gets_no_more_with_more_categories(spark, monkeypatch, kind):
+    rng = np.random.default_rng(6)
+    cats = rng.integers(0, 5000, 20_000)
+    rows = [(float(x), int(c), float(10 * (c == 17) + x)) for x, c in zip(rng.uniform(size=len(cats)), np.where(cats < 1500, 17, cats))]
+    df = spark.createDataFrame(rows, "x double, cat int, y double").repartition(4)
+    received = []
+    unpack = boosting._node_histograms
+    monkeypatch.setattr(boosting, "_node_histograms", lambda *a: received.append(len(a[2])) or unpack(*a))
+    layout = make_layout(df, ["x"], category="cat", n_categories=5000, edges=[[0.25, 0.5, 0.75]])
+    model = fit_booster(df, "y", layout, BoosterSpec("c", kind, n_trees=2, max_depth=3))
+    assert model.trees[0][0] == {"f": 18, "c": 17}
+    assert max(received) < 200
+
+
+def test_large_models_score_like_a_plain_loop(spark):
+    rng = np.random.default_rng(8)
+
+    def tree(nid=0, depth=0):
+        if depth == 8 or rng.uniform() < 0.05:
+            return {nid: {"v": float(rng.normal())}}
+        f = int(rng.integers(0, 5))
+        node = {"f": f, "c": f - 2} if f >= 2 else {"f": f, "b": 0, "t": float(rng.normal())}
+        return {nid: node, **tree(2 * nid + 1, depth + 1), **tree(2 * nid + 2, depth + 1)}
+
+    layout = boosting.FeatureLayout(["x1", "x 2"], [[0.0], [0.0]], "cat", 3)
+    model = boosting.BoostedTrees(BoosterSpec("big", "depthwise"), layout, 1.5, [tree() for _ in range(1000)])
+    rows = [(float(a), float(b), int(c)) for a, b, c in zip(rng.normal(size=60), rng.normal(size=60), rng.integers(0, 4, 60))]
+    rows += [(None, float("nan"), None), (float("inf"), None, 1)]
+
+    def plain(row):
+        total = model.base
+        for nodes in model.trees:
+            at = 0
+            while "v" not in nodes[at]:
+                node = nodes[at]
+                x = row[min(node["f"], 2)]
+                right = x == node["c"] if "c" in node else not (x is not None and x <= node["t"])
+                at = 2 * at + 1 + right
+            total += nodes[at]["v"]
+        return total
+
+    df = spark.createDataFrame(rows, "x1 double, `x 2` double, cat int")
+    assert np.allclose([r["p"] for r in model.transform(df, "p").collect()], [plain(r) for r in rows])
+    # A small model is scored by SQL, with the same rules.
+    model.trees = model.trees[:2]
+    assert np.allclose([r["p"] for r in model.transform(df, "p").collect()], [plain(r) for r in rows])
+
+
 def test_oblivious_trees_share_one_test_per_level(spark):
     df = _planted(spark, 800, 9)
     model = fit_booster(df, "y", make_layout(df, ["x1", "x2"]), BoosterSpec("o", "oblivious", n_trees=3, l2=3.0))

@@ -1,6 +1,13 @@
 from pyspark.sql import functions as F
 
-from panelcast.operators.encoding import ALPHABETICAL, FREQUENCY, encode, fit_dictionary, indicators
+from panelcast.operators.encoding import (
+    ALPHABETICAL,
+    FREQUENCY,
+    encode,
+    fit_dictionary,
+    indicator_columns,
+    with_indicators,
+)
 
 
 def _keys(spark, keys):
@@ -28,10 +35,21 @@ def test_unseen_values_get_the_reserved_code(spark):
     assert {r["district"]: r["code"] for r in new.collect()} == {"a": 1, "unseen": 4}
 
 
-def test_each_row_sets_the_indicator_of_its_own_value(spark):
-    keys = [None, *[f"k{i}" for i in range(6000)]]
-    rows = _keys(spark, keys).select("district", indicators(F.col("district")).alias("set")).collect()
-    assert {r["district"]: r["set"] for r in rows} == {k: {f"district_{k}": 1} if k else {} for k in keys}
+def test_indicators_are_read_by_name(spark):
+    keys = [f"k {i}" for i in range(100_000)]
+    df = spark.range(100_000).select(F.concat(F.lit("k "), "id").alias("district"))
+    coded = with_indicators(df, fit_dictionary(df, "district", ALPHABETICAL))
+    assert len(coded.schema["indicators"].metadata["ml_attr"]["attrs"]["binary"]) == len(keys)
+    chosen = indicator_columns(coded, ["district_k 99999", "district_k 7"]).drop("indicators")
+    totals = chosen.groupBy("district_k 99999", "district_k 7").agg(F.count("*"), F.min("district")).collect()
+    assert {tuple(r)[:3] for r in totals} == {(0, 0, 99_998), (1, 0, 1), (0, 1, 1)}
+    assert {r[3] for r in totals if r[2] == 1} == {"k 99999", "k 7"}
+
+
+def test_a_value_without_a_code_has_no_indicators(spark):
+    dictionary = fit_dictionary(_keys(spark, ["a", "b"]), "district", ALPHABETICAL)
+    rows = with_indicators(_keys(spark, ["b", "new", None]), dictionary).collect()
+    assert {r["district"]: r["indicators"] and list(r["indicators"].toArray()) for r in rows} == {"b": [0, 1], "new": None, None: None}
 
 
 def test_many_districts_rank_like_a_sort(spark):

@@ -10,7 +10,7 @@ from panelcast.plans.forecast import errors_by_gap
 from panelcast.plans.modeling import model_save_load
 from panelcast.session import new_run_dir, remove_run_dirs
 from panelcast.sources.schemas import CSV_HEADER_TO_CANONICAL
-from panelcast.sources.tables import read_readings_csv
+from panelcast.sources.csv_files import read_readings_csv
 
 
 @pytest.fixture

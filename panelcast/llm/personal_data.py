@@ -1,7 +1,8 @@
 """Find personal data by patterns, and further spans by weak supervision.
 
 Strict patterns give the base spans, which always stay. Looser patterns propose further
-candidates (a phone number without its country code, a spelled-out mail address). Three
+candidates (a phone number without its country code, a spelled-out mail address, an IP
+address in brackets, a card number with other separators). Three
 labelers vote on every candidate: its format, a gazetteer of known prefixes and endings, and
 the words around it. Expectation-maximisation estimates from their agreement how far each
 can be trusted, and the resulting labels train the classifier that accepts candidates.
@@ -9,6 +10,8 @@ can be trusted, and the resulting labels train the classifier that accepts candi
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 import zlib
 from typing import NamedTuple
@@ -35,6 +38,8 @@ _LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?[0-9]{3}\)?[\x20-][0-9]{3}[\x20-][0-9
 _SPELLED_MAIL = re.compile(
     r"(?<!\S)[A-Za-z0-9._-]{1,64}\x20?[\[(]\x20?at\x20?[\])]\x20?[A-Za-z0-9-]{1,63}\x20?[\[(.]\x20?(?:dot\x20?[\])]\x20?)?[A-Za-z]{2,10}"
 )
+_BRACKETED_IP = re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\x20?[\[(]?\.[\])]?\x20?[0-9]{1,3}){3}(?![0-9.])")
+_OTHER_CARD = re.compile(r"(?<![0-9])[0-9]{4}(?:[._/][0-9]{4}){3}(?![0-9])")
 _NOT_DIGIT = re.compile("[^0-9]+")
 
 #: Words that often stand near each kind, in English, French, German and Spanish.
@@ -106,9 +111,16 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _further_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     loose = [(m.start(), 3, m.end()) for m in _LOCAL_PHONE.finditer(text)]
+    loose += [(m.start(), 2, m.end()) for m in _OTHER_CARD.finditer(text)]
+    for m in _BRACKETED_IP.finditer(text):
+        if max(map(int, re.findall("[0-9]+", m[0]))) <= 255:
+            loose.append((m.start(), 1, m.end()))
     if "at" in text:
         loose += [(m.start(), 0, m.end()) for m in _SPELLED_MAIL.finditer(text)]
-    return [s for s in loose if not any(a < s[2] and s[0] < b for a, _, b in taken)]
+    starts = [start for start, _, _ in taken]
+    # How far the spans up to each one reach: a further span overlaps one of them if it starts before that.
+    reach = [0, *itertools.accumulate((end for _, _, end in taken), max)]
+    return [s for s in loose if reach[bisect.bisect_left(starts, s[2])] <= s[0]]
 
 
 def _in_gazetteer(kind: str, span: str) -> int:

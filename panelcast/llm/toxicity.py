@@ -23,8 +23,9 @@ FIT_DOCS = 3_000
 FIT_CHARS = 20_000
 #: Word parts the model keeps, by how clearly they tell the labels apart.
 MODEL_PARTS = 6_000
-#: Standard errors by which a part's share among toxic documents must differ from the rest.
-CERTAINTY = 2.0
+#: Standard errors by which a part's share among toxic documents must differ from the rest. Settled
+#: by cross-validation within the documents that labels may be learnt from.
+CERTAINTY = 2.5
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
 
@@ -93,12 +94,12 @@ def fit_model(texts: list[str], labels: list[int], toxic_share: float, steps: in
     """Fit word weights by gradient descent on the noisy-or likelihood of the document labels.
 
     ``toxic_share`` is the share of toxic documents in the whole labelled collection; the
-    sample's two classes are weighted to match it. Without labels of both kinds every score
-    is about ``toxic_share``.
+    sample's two classes are weighted to match it. Without texts of both labels nothing tells
+    toxic from clean, and every score is close to 0.
     """
     y = np.array(labels, float)
     if not 0 < y.sum() < len(y):
-        return ToxicityModel({}, float(np.log(max(toxic_share, 1e-6))))
+        return ToxicityModel({}, -30.0)
     parts = _telling_parts(texts, y)
     column = {p: i for i, p in enumerate(parts)}
     doc, row, col, n = [], [], [], 0

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -144,6 +145,35 @@ def test_long_runs_are_scanned_in_linear_time():
         personal_data.candidates(unit * (400_000 // len(unit)))
 
 
+def test_a_long_text_of_all_kinds_takes_seconds():
+    # Invented addresses and numbers.
+    unit = "a@b.cc 212-555-0187, 10.0.0.1, +1 212 555 0187, 4111111111111111, 4111.1111.1111.1111, 8[.]8[.]8[.]8, jo (at) b.cc "
+    found = personal_data.candidates(unit * 8000)
+    assert len(found) == 8 * 8000 and sum(c.base for c in found) == 4 * 8000
+
+
+def test_the_classifier_accepts_further_spans_by_their_surroundings(spark):
+    # Invented numbers of each kind: strict ones teach what stands around personal data.
+    strict = {"phone": "+1 212-555-0{}", "card": "4111111111111111", "ip": "10.2.0.{}", "email": "jo{}@b.com"}
+    loose = {"phone": "212-555-0{}", "card": "4111.1111.1111.{}", "ip": "10[.]2[.]0[.]{}", "email": "jo{} (at) b.com"}
+    near = {"phone": "please call ", "card": "credit card ", "ip": "server address ", "email": "contact mail "}
+    texts = [near[k] + s.format(100 + i) + " today" for i in range(60) for k, s in strict.items()]
+    true = [near[k] + s.format(1000 + i if k == "card" else 100 + i) + " today" for i in range(20) for k, s in loose.items()]
+    false = ["order part " + s.format(1000 + i if k == "card" else 100 + i) + " now" for i in range(60) for k, s in loose.items()]
+    docs = spark.createDataFrame(rows(*texts, *true, *false), DOCS)
+
+    found = by_id(personal_data.find_personal_data(docs))
+    accepted = [bool(found[i]["spans"]) for i in range(len(texts), len(found))]
+    assert accepted == [True] * len(true) + [False] * len(false)
+
+    # The same without the votes of the words around.
+    each = [c for text in (*texts, *true, *false) for c in personal_data.candidates(text)]
+    posterior = personal_data.label_model(sorted(Counter(tuple(c.votes[:2]) for c in each).items()))
+    weights = personal_data.fit_classifier([c.features for c in each], [posterior[tuple(c.votes[:2])] for c in each])
+    without = [weights[c.features].sum() + weights[-1] > 0 for c in each if not c.base]
+    assert len(without) == len(accepted) and without != accepted
+
+
 def test_personal_data_keeps_base_spans_and_handles_odd_rows(spark):
     texts = ["write to jo@example.org now", None, "", "call 212-555-0187 phone", "no data", "call 212-555-0187 phone"]
     found = by_id(personal_data.find_personal_data(spark.createDataFrame(rows(*texts), DOCS)))
@@ -189,7 +219,8 @@ def test_toxicity_learns_words_and_finds_their_sentences():
 
 
 def test_toxicity_without_labels_of_both_kinds():
-    assert toxicity.fit_model(["a", "b"], [0, 0], 0.0).score("a") < 0.01
+    for labels in ([0, 0], [1, 1]):
+        assert toxicity.fit_model(["a", "b"], labels, 0.1).score("A clean sentence. " * 3000) < 0.01
 
 
 def test_toxicity_on_documents_it_never_learnt_from(spark, sf_mid):

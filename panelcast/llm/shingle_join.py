@@ -1,11 +1,11 @@
 """Link documents whose sets of word shingles are nearly equal, by an exact set-similarity join.
 
-All shingles are put in one order, rare ones first. Two sets similar enough then share some of
-their first shingles, so an index over these few finds every link. Its lists are cut into
-blocks by set size, and a block is skipped when no set in it holds the shingle early enough
-to reach the similarity with a partner. Sets that share too few listed shingles are left out.
+Similar sets differ in few shingles. Every set is dealt by hash into a few more parts than that, so
+two similar sets have some parts that are identical, and an index over whole parts finds every link.
+A part holds several shingles, which unrelated texts hardly ever share all. So the index needs
+no knowledge of how common shingles are, and its matches grow with the similar texts, not with the pairs.
 
-The sets of a block are not compared with each other but with one of them, its leader. What
+The sets that share a part are not compared with each other but with one of them, its leader. What
 a set and its leader do not share is all that later comparisons need: two sets differ in what
 exactly one of them has different from the leader. So the answers of a set follow from those
 of a highly similar one, and sets that their leaders have connected are not compared at all.
@@ -13,12 +13,11 @@ of a highly similar one, and sets that their leaders have connected are not comp
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
@@ -27,15 +26,24 @@ from panelcast.llm.tables import read_table, stored
 SHINGLE_WORDS = 4
 #: Smallest similarity of linked sets in percent.
 MIN_PERCENT = 85
-#: Of this many shingles in a set, one more is listed, and similar sets share one more listed shingle.
-LISTED_STEP = 30
-#: Counters for how common shingles are; several shingles share one. Bounds what every task is sent.
-SLOT_BITS = 16
+#: Sets have one more part to spare for this many shingles in which similar ones may differ.
+SPARE_STEP = 8
 #: Sets of a group that are compared at once; larger groups are split.
 BLOCK = 2048
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _class_starts() -> np.ndarray:
+    """Smallest size of every size class; similar sets lie in the same class or in neighbouring ones."""
+    starts = [1, 2]
+    while starts[-1] < 1 << 40:
+        starts.append(max(starts[-1] + 1, 100 * (starts[-1] - 1) // MIN_PERCENT + 1))
+    return np.array(starts)
+
+
+_STARTS = _class_starts()
+
+
 def shingle_set(text: str | None, words_each: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct word shingles; of all its words if they are fewer."""
     import xxhash
@@ -51,34 +59,34 @@ def shingle_set(text: str | None, words_each: int = SHINGLE_WORDS) -> np.ndarray
     return np.unique(hashes)
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * _MULTIPLIER
+    return values ^ (values >> np.uint64(29))
 
 
-def _listed(size: int) -> int:
-    """How many first shingles of a set of ``size`` are listed.
+def part_hashes(shingles: np.ndarray, size_class: int) -> np.ndarray:
+    """Hashes of a set's parts, one of which every similar set has too.
 
-    A similar set shares at least ``MIN_PERCENT`` of the shingles, and so at least every
-    LISTED_STEP-th shingle of the smaller set among the listed ones of both.
+    That holds for two sets of ``size_class``, and for one of them and one of the class above.
+    Parts of fewer than two shingles tell little. They are left out while the set has fewer of them than
+    similar sets have identical parts; otherwise every two of them count as one part.
     """
-    return min(size, size - -(-MIN_PERCENT * size // 100) + -(-size // LISTED_STEP))
-
-
-def slot_counts(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> np.ndarray:
-    """How many shingles of all documents fall into each slot."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                found += np.bincount(_slots(shingle_set(text.as_py(), words_each)), minlength=1 << SLOT_BITS)
-        slots = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(found[slots])], names=["slot", "n"])
-
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    for slot, n in docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
-        counts[slot] = n
-    return counts
+    largest = int(_STARTS[size_class + 1]) - 1
+    differing = (largest + 100 * largest // MIN_PERCENT) * (100 - MIN_PERCENT) // (100 + MIN_PERCENT)
+    if not differing:
+        return np.empty(0, np.uint64)
+    identical = 2 + differing // SPARE_STEP
+    count = differing + identical
+    mixed = _mixed(shingles)
+    part = (mixed % np.uint64(count)).astype(np.int64)
+    sums = np.zeros(count, np.uint64)
+    np.add.at(sums, part, mixed)
+    hashes = _mixed(sums + _mixed(np.arange(count, dtype=np.uint64) + np.uint64(size_class << 32)))
+    small = np.bincount(part, minlength=count) < 2
+    if small.sum() < identical:
+        return hashes[~small]
+    a, b = np.triu_indices(int(small.sum()), 1)
+    return np.concatenate([hashes[~small], _mixed(hashes[small][a] * _MULTIPLIER + hashes[small][b])])
 
 
 def _longs(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -88,67 +96,55 @@ def _longs(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def shingle_sets(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``text_key``, ``size``, ``key`` and ``first`` of every row of ``docs``.
+    """``doc_id``, ``text_key``, ``size``, ``key``, ``parts`` and ``larger`` of every row of ``docs``.
 
-    ``key`` is a hash of the whole set (null for none), ``first`` its first shingles in the
-    common order.
+    ``key`` is a hash of the whole set (null for none). ``parts`` are to be matched with sets of the
+    same size class or the one above, ``larger`` with those of the class below.
     """
-    counts = slot_counts(docs, words_each)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
         for batch in batches:
-            sizes, keys, firsts = [], [], []
+            sizes, keys, parts, larger = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), words_each)
+                size_class = int(np.searchsorted(_STARTS, len(shingles), "right")) - 1
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None)
-                order = np.lexsort((shingles, counts[_slots(shingles)]))
-                firsts.append(shingles[order[: _listed(len(shingles))]])
-            columns = [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), _longs(firsts)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "size", "key", "first"])
+                parts.append(part_hashes(shingles, size_class) if size_class >= 0 else shingles)
+                larger.append(part_hashes(shingles, size_class - 1) if size_class > 0 else shingles[:0])
+            columns = [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, _longs(parts), _longs(larger)], names=["doc_id", "text_key", "size", "key", "parts", "larger"]
+            )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        run, f"doc_id {id_type}, text_key long, size long, key long, first array<long>"
+        run, f"doc_id {id_type}, text_key long, size long, key long, parts array<long>, larger array<long>"
     )
 
 
 def leaders(sets: DataFrame) -> DataFrame:
     """(``key``, ``leader``): sets that can be linked have a leader in common; leaders lead themselves."""
-    postings = sets.where("key IS NOT NULL").select("key", "size", F.posexplode("first").alias("at", "shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    entries = stored(postings.join(shared, "shingle", "left_semi").distinct(), "shared-shingles")
-    # The least number of listed shingles that a set shares with a similar one, which may be smaller.
-    least = F.col("size") * MIN_PERCENT / (100 * LISTED_STEP)
-    able = entries.groupBy("key", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("key")
-    # Similar sets lie in the same size class or in neighbouring ones. A block holds a class and,
-    # as possible larger partners, the class above it.
-    size_class = F.floor(F.log("size") / -math.log(MIN_PERCENT / 100 - 0.01)).cast("int")
-    # The smaller set of a pair holds that many common shingles this early.
-    required = F.ceil(2 * MIN_PERCENT * F.col("size") / (100 + MIN_PERCENT) - 0.001)
-    early = F.col("at") < F.col("size") - required + F.ceil(F.col("size") / LISTED_STEP)
-    blocks = F.array(
-        F.struct(size_class.alias("block"), early.alias("early")),
-        F.struct((size_class - 1).alias("block"), F.lit(False).alias("early")),
-    )
-    placed = entries.join(able, "key", "left_semi").select("shingle", "key", "size", F.inline(blocks))
-    heads = (
-        placed.groupBy("shingle", "block")
-        .agg(F.min("key").alias("leader"), F.max("key").alias("last"), F.max("early").alias("early"))
-        .where("early AND leader < last")
-        .select("shingle", "block", "leader")
-    )
-    led = stored(
-        placed.join(heads, ["shingle", "block"]).groupBy("key", "leader", "size").agg(F.count_distinct("shingle").alias("n")),
-        "set-leaders",
+    known = sets.where("key IS NOT NULL")
+    smaller = known.select("key", F.explode("parts").alias("part"), F.lit(True).alias("smaller"))
+    larger = known.select("key", F.explode("larger").alias("part"), F.lit(False).alias("smaller"))
+    sharing = Window.partitionBy("part")
+    return (
+        smaller.union(larger)
+        .withColumns(
+            {
+                "leader": F.min("key").over(sharing),
+                "last": F.max("key").over(sharing),
+                # Sets that are all of the class above share parts of their own class too.
+                "needed": F.max("smaller").over(sharing),
+            }
+        )
+        .where("needed AND leader < last")
+        .select("key", "leader")
+        .distinct()
     )
-    # A leader and its only member are dissimilar if they share too few shingles. Any others that
-    # they share are led by a third set, which both are compared with.
-    follows = F.col("key") != F.col("leader")
-    groups = led.groupBy("leader").agg(F.count("*").alias("members"), F.max(follows & (F.col("n") >= least)).alias("close"))
-    return led.join(groups.where("members > 2 OR close"), "leader", "left_semi").select("key", "leader")
 
 
 def _relate(words_each: int):

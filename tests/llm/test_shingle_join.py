@@ -74,6 +74,15 @@ def test_the_least_similarity_links_and_one_shingle_less_does_not(spark):
     assert [g for _, g in found_groups(spark, [" ".join(words), " ".join(words[:87])]).values()] == [0, 1]
 
 
+def test_texts_that_only_share_sentences_are_not_compared(spark):
+    rng = random.Random(5)
+    # Made-up texts: each quotes 5 of 40 sentences that all texts draw from.
+    sentences = [" ".join(f"s{i}w{k}" for k in range(8)) for i in range(40)]
+    texts = [" ".join([*rng.sample(sentences, 5), *(f"t{i}w{k}" for k in range(200))]) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert shingle_join.leaders(shingle_join.shingle_sets(docs)).count() < 30
+
+
 def test_repeated_and_null_ids(spark):
     docs = spark.createDataFrame([(4, "a b"), (4, "a b"), (4, "c"), (None, "a b"), (None, "d"), (9, None)], "doc_id long, text string")
     found = shingle_join.similar_documents(docs).collect()

@@ -97,6 +97,22 @@ def test_stored_predictions_do_not_change_the_trees(spark, monkeypatch):
     assert np.allclose(*found, rtol=1e-12)
 
 
+def test_passes_read_few_blocks_of_rows(spark):
+    df = _planted(spark, 3000, 4).repartition(2)
+    layout = make_layout(df, ["x1", "x2"], category="cat", n_categories=3)
+    blocks = boosting.prepare_training_rows(df, "y", layout, min_partitions=2)
+    assert blocks.count() == 2 and blocks.map(lambda b: b["bins"].shape[1]).sum() == 3000
+    assert boosting._in_tasks(blocks, 3000).getNumPartitions() == 1
+    blocks.unpersist()
+
+
+def test_values_that_are_no_number_train_as_they_are_scored(spark):
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (8.0, 5.0), (float("nan"), 5.0)], "x double, y double")
+    layout = make_layout(df, ["x"], edges=[[1.0, 2.0, 8.0]])
+    model = fit_booster(df, "y", layout, BoosterSpec("n", "depthwise", n_trees=1, learning_rate=1.0, max_depth=1))
+    assert [r["p"] for r in model.transform(df, "p").select("p").collect()] == [1.0, 1.0, 5.0, 5.0]
+
+
 def plain_boosting(bins, cats, n_categories, y, spec):
     """Predictions of depthwise trees grown one node at a time, each from all of its rows."""
     pred = np.full(len(y), y.mean())

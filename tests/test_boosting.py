@@ -106,6 +106,25 @@ def test_passes_read_few_blocks_of_rows(spark):
     blocks.unpersist()
 
 
+def test_blocks_are_dealt_evenly_to_processors(spark):
+    processors = spark.sparkContext.defaultParallelism
+    df = _planted(spark, 3000, 4).repartition(processors + 1)
+    blocks = boosting.prepare_training_rows(df, "y", make_layout(df, ["x1", "x2"]), min_partitions=2)
+    assert blocks.getNumPartitions() == 2 * processors and blocks.map(lambda b: b["bins"].shape[1]).sum() == 3000
+    # Every processor gets as many tasks as the others.
+    assert boosting._in_tasks(blocks, 50_000_000).getNumPartitions() % processors == 0
+    blocks.unpersist()
+
+
+def test_a_model_of_usual_size_is_not_scored_by_one_long_expression(spark):
+    df = _planted(spark, 800, 7)
+    model = fit_booster(df, "y", make_layout(df, ["x1", "x2"]), BoosterSpec("u", "depthwise", n_trees=20))
+    scored = model.transform(df, "p")
+    assert "CASE WHEN" not in scored._jdf.queryExecution().toString()
+    plain = df.select(F.expr(model.prediction_sql()).alias("p"))
+    assert [r["p"] for r in scored.select("p").collect()] == [r["p"] for r in plain.collect()]
+
+
 def test_values_that_are_no_number_train_as_they_are_scored(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (8.0, 5.0), (float("nan"), 5.0)], "x double, y double")
     layout = make_layout(df, ["x"], edges=[[1.0, 2.0, 8.0]])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from panelcast.models import boosting
 from panelcast.models.binning import add_bins, quantile_edges
 from panelcast.models.boosting import BoosterSpec, fit_booster, fit_boosters, load_model, make_layout, save_model
+from panelcast.models.histogram_task import leaf_lookup
 from panelcast.models.splits import exact_best_splits
 from panelcast.session import new_run_dir
 
@@ -97,6 +98,33 @@ def test_stored_predictions_do_not_change_the_trees(spark, monkeypatch):
     assert np.allclose(*found, rtol=1e-12)
 
 
+def test_passes_over_few_tasks_need_no_shuffle(spark, monkeypatch):
+    df = _planted(spark, 800, 12)
+    layout = make_layout(df, ["x1", "x2"], category="cat", n_categories=3)
+    specs = [BoosterSpec("a", "leafwise", n_trees=3, min_rows_per_leaf=5), BoosterSpec("b", "oblivious", n_trees=3, l2=3.0)]
+    shuffled, reduce_by_key = [], boosting.RDD.reduceByKey
+    monkeypatch.setattr(boosting.RDD, "reduceByKey", lambda *a: shuffled.append(1) or reduce_by_key(*a))
+    found = []
+    for few in (32, 0):
+        monkeypatch.setattr(boosting, "FEW_TASKS", few)
+        found.append([m.trees for m in fit_boosters(df, "y", layout, specs)])
+        assert bool(shuffled) == (few == 0)
+    assert found[0] == found[1]
+
+
+@pytest.mark.parametrize("depth", [3, 4])
+def test_leaves_are_looked_up_as_walked(depth):
+    rng = np.random.default_rng(depth)
+    bins, cats = rng.integers(0, 9, (500, 3)).astype(np.uint8), rng.integers(0, 4, 500).astype(np.int32)
+    tree = {n: {"f": 3, "c": 2} if n == 1 else {"f": n % 3, "b": 4, "t": 4.0} for n in range(2**depth - 1)}
+    tree |= {n: {"v": float(n)} for n in range(2**depth - 1, 2 ** (depth + 1) - 1)}
+    at = np.zeros(500, int)
+    for _ in range(depth):
+        at = np.array([2 * n + 1 + (c == 2 if n == 1 else row[n % 3] > 4) for n, row, c in zip(at, bins, cats)])
+    arrays = boosting._tree_arrays(tree)
+    assert (leaf_lookup(arrays, arrays["value"], bins, cats) == at).all()
+
+
 def test_passes_read_few_blocks_of_rows(spark):
     df = _planted(spark, 3000, 4).repartition(2)
     layout = make_layout(df, ["x1", "x2"], category="cat", n_categories=3)

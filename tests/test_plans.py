@@ -40,6 +40,13 @@ def test_training_rows_are_stored_once_and_split_without_an_exchange(spark, sf_s
     assert "Exchange hashpartitioning" not in plan and "Bucketed: true" in plan
 
 
+def test_passes_over_the_feature_table_sort_no_rows(spark, sf_small):
+    table = feature_set(spark, sf_small).table
+    assert "Sort" not in _plan(table) and "Window" not in _plan(table)
+    expected = add_split(table.drop("split"))
+    assert table.select("site_id", "ts", "split").exceptAll(expected.select("site_id", "ts", "split")).isEmpty()
+
+
 def test_profiles_read_the_collection_directly(spark, sf_small):
     plan = _plan(hour_of_day_profile(spark, sf_small))
     assert "ReadSchema" in plan and "ExistingRDD" not in plan
